@@ -414,3 +414,107 @@ OCCUPATION_SUMMARY_SQL = (
        CAST(count(*) FILTER (WHERE strategy_zone = 'automate_now') AS BIGINT) AS n_automate_now
 FROM roi_table WHERE is_complete AND occupation IS NOT NULL GROUP BY occupation"""
 )
+
+# sensitivity ----------------------------------------------------------------------
+
+
+def _spearman_select(group: str) -> str:
+    """Spearman rho of columns x, y per ``group`` from a relation named ``pairs_xy``."""
+    return f"""ranked_xy AS (
+  SELECT {group}, rank() OVER (PARTITION BY {group} ORDER BY x) + (count(*) OVER (PARTITION BY {group}, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY {group} ORDER BY y) + (count(*) OVER (PARTITION BY {group}, y) - 1) / 2.0 AS ry
+  FROM pairs_xy WHERE x IS NOT NULL AND y IS NOT NULL),
+rho_xy AS (
+  SELECT {group}, covar_pop(rx, ry) / nullif(sqrt(var_pop(rx) * var_pop(ry)), 0) AS rho, count(*) AS n
+  FROM ranked_xy GROUP BY {group})"""
+
+
+_FACTORS = ("market_scale", "task_exposure", "automation_potential", "time_share", "frequency_intensity", "importance_intensity")
+COMPONENT_CORRELATION_SQL = (
+    _with(*PREP_CTES, ROI_CTE)
+    + ", pairs_xy AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS component, roi_index AS x, {f} AS y FROM roi_table WHERE is_complete" for f in _FACTORS)
+    + "),\n"
+    + _spearman_select("component")
+    + "\nSELECT d.component, r.rho FROM (VALUES "
+    + ", ".join(f"('{f}', {i})" for i, f in enumerate(_FACTORS))
+    + ") d(component, pos) LEFT JOIN rho_xy r USING (component) ORDER BY d.pos"
+)
+
+_SCENARIOS = ", ".join(f"('{n}', {_d(a)}, {_d(b)}, {_d(c)}, {i})" for i, (n, (a, b, c)) in enumerate(S.EXPOSURE_SCENARIOS))
+EXPOSURE_SENSITIVITY_SQL = (
+    _with(*PREP_CTES, ROI_CTE)
+    + f""", base AS (SELECT * FROM roi_table WHERE is_complete AND roi_index IS NOT NULL),
+sc AS (SELECT * FROM (VALUES {_SCENARIOS}) v(scenario, w_time, w_frequency, w_importance, pos)),
+long AS (
+  SELECT scenario, task_id, roi_index,
+         market_scale * (w_time * time_share + w_frequency * frequency_intensity + w_importance * importance_intensity)
+           * automation_potential AS score
+  FROM base, sc),
+pairs_xy AS (SELECT scenario, score AS x, roi_index AS y FROM long),
+{_spearman_select("scenario")},
+top_s AS (SELECT scenario, task_id FROM (
+  SELECT scenario, task_id, row_number() OVER (PARTITION BY scenario ORDER BY score DESC, task_id) AS r
+  FROM long WHERE score IS NOT NULL) WHERE r <= 10),
+top_b AS (SELECT task_id FROM base ORDER BY roi_index DESC, task_id LIMIT 10),
+kept AS (SELECT scenario, count(*) AS n FROM top_s JOIN top_b USING (task_id) GROUP BY scenario)
+SELECT sc.scenario, w_time, w_frequency, w_importance, r.rho, CAST(coalesce(kept.n, 0) AS BIGINT) AS top10_retained
+FROM sc LEFT JOIN rho_xy r USING (scenario) LEFT JOIN kept USING (scenario) ORDER BY sc.pos"""
+)
+
+_MODEL_NAMES = ["base", *[m for m, _ in S.ADDITIVE_MODELS]]
+_MODELS_LONG = " UNION ALL ".join(
+    ["SELECT task_id, occupation, 'base' AS model, roi_index AS score FROM base"]
+    + [
+        f"SELECT task_id, occupation, '{m}', {_d(a)} * market_scale + {_d(b)} * task_exposure + {_d(c)} * automation_potential FROM base"
+        for m, (a, b, c) in S.ADDITIVE_MODELS
+    ]
+)
+_MODEL_BASE = (
+    _with(*PREP_CTES, ROI_CTE)
+    + f""", base AS (SELECT * FROM roi_table WHERE is_complete AND roi_index IS NOT NULL),
+models AS ({_MODELS_LONG}),
+model_pos AS (SELECT * FROM (VALUES {', '.join(f"('{m}', {i})" for i, m in enumerate(_MODEL_NAMES))}) v(model, pos))"""
+)
+MODEL_FORM_SENSITIVITY_SQL = (
+    _MODEL_BASE
+    + f""",
+pairs_xy AS (
+  SELECT a.model || '|' || b.model AS pair, a.score AS x, b.score AS y
+  FROM models a JOIN models b USING (task_id) WHERE a.model <> b.model),
+{_spearman_select("pair")}
+SELECT a.model AS model_a, b.model AS model_b,
+       CASE WHEN a.model = b.model THEN {_d(1.0)} ELSE r.rho END AS rho
+FROM model_pos a CROSS JOIN model_pos b LEFT JOIN rho_xy r ON r.pair = a.model || '|' || b.model
+ORDER BY a.pos, b.pos"""
+)
+STABLE_TOP_K_SQL = (
+    _MODEL_BASE
+    + f""",
+tops AS (SELECT model, task_id FROM (
+  SELECT model, task_id, row_number() OVER (PARTITION BY model ORDER BY score DESC, task_id) AS r
+  FROM models WHERE score IS NOT NULL) WHERE r <= 10),
+stable AS (SELECT task_id FROM tops GROUP BY task_id HAVING count(*) = {len(_MODEL_NAMES)})
+SELECT task_id, occupation, {', '.join(f"max(CASE WHEN model = '{m}' THEN score END) AS {'roi_index' if m == 'base' else m}" for m in _MODEL_NAMES)}
+FROM models WHERE task_id IN (SELECT task_id FROM stable)
+GROUP BY task_id, occupation ORDER BY roi_index DESC, task_id"""
+)
+
+
+def _ols(y: str, x: str) -> str:
+    pair = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    xs, ys = f"CASE WHEN {pair} THEN {x} END", f"CASE WHEN {pair} THEN {y} END"
+    slope = f"covar_pop({xs}, {ys}) / nullif(var_pop({xs}), 0)"
+    return (
+        f"{slope} AS slope, CASE WHEN ({slope}) IS NOT NULL THEN avg({ys}) - ({slope}) * avg({xs}) END AS intercept, "
+        f"CASE WHEN ({slope}) IS NOT NULL THEN covar_pop({xs}, {ys}) * covar_pop({xs}, {ys}) / nullif(var_pop({xs}) * var_pop({ys}), 0) END AS r2, "
+        f"CAST(count({xs}) AS BIGINT) AS n"
+    )
+
+
+OLS_TREND_SQL = (
+    _with(*PREP_CTES, FRICTION_CTE)
+    + f"""SELECT 'desire_on_capacity' AS fit, 'all' AS "group", {_ols('worker_desire', 'expert_capacity')} FROM task_master
+UNION ALL
+SELECT 'friction_on_gap', risk_flag, {_ols('friction_score', 'gap_raw')} FROM friction_table WHERE risk_flag IS NOT NULL GROUP BY risk_flag"""
+)

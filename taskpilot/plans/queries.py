@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, portfolio, roi, rules
+from ..operators import cleaning, cohort, friction, portfolio, roi, rules, sensitivity
 from .workbench import Workbench
 
 
@@ -272,3 +272,59 @@ def friction_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.occupation_summary(_wb(spark, folder).roi_table)
+
+
+# sensitivity -----------------------------------------------------------------------
+
+
+def pca_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed friction weight schemes and the data-driven ``pca`` scheme."""
+    return _wb(spark, folder).weight_schemes
+
+
+def scheme_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scoreable task's friction rescored under each weight scheme."""
+    return _wb(spark, folder).scheme_scores.select("task_id", "scheme", "score")
+
+
+def top_k_per_scheme(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 highest-friction tasks of every weight scheme, stacked."""
+    return _wb(spark, folder).scheme_top.orderBy("scheme", "rank")
+
+
+def top_k_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks shared by the top-15 lists of each pair of weight schemes."""
+    wb = _wb(spark, folder)
+    return sensitivity.top_k_overlap(wb.scheme_top, wb.scheme_pairs).orderBy("_pair").drop("_pair")
+
+
+def scheme_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman rho, p-value and top-15 overlap for each pair of weight schemes."""
+    wb = _wb(spark, folder)
+    return sensitivity.scheme_agreement(wb.scheme_scores, wb.scheme_top, wb.scheme_pairs).orderBy("_pair").drop("_pair")
+
+
+def component_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman rho of the ROI index with each of its factors."""
+    return sensitivity.component_correlation(_wb(spark, folder).roi_table)
+
+
+def exposure_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """ROI rank agreement and top-10 retention under five exposure weightings."""
+    return sensitivity.exposure_sensitivity(_wb(spark, folder).roi_table)
+
+
+def model_form_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman matrix of the product ROI model and three additive models."""
+    return sensitivity.model_form_sensitivity(_wb(spark, folder).roi_table)
+
+
+def stable_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks in the top 10 of the base ROI and all three additive models."""
+    return sensitivity.stable_top_k(_wb(spark, folder).roi_table)
+
+
+def ols_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares trend lines of desire on capacity and friction on raw gap."""
+    wb = _wb(spark, folder)
+    return sensitivity.ols_trend(wb.task_master, wb.friction_table)

@@ -12,7 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, cohort, friction, master, rollups, roi, rules
+from .. import settings as S
+from ..operators import cleaning, cohort, friction, master, rollups, roi, rules, sensitivity
 from ..session import materialize
 from ..sources.tables import RawTables, read_raw_tables
 
@@ -115,3 +116,21 @@ class Workbench:
     @cached_property
     def recommendations_by_task(self) -> DataFrame:
         return rules.with_recommendations(self.task_master).select("task_id", "agent_role", "human_skills")
+
+    # sensitivity ----------------------------------------------------------
+    @cached_property
+    def weight_schemes(self) -> DataFrame:
+        return sensitivity.weight_schemes(self.friction_scores)
+
+    @cached_property
+    def scheme_scores(self) -> DataFrame:
+        df = sensitivity.scheme_scores(self.friction_scores, self.weight_schemes, keep=["occupation"])
+        return materialize(df, "scheme_scores") if self.store_stages else df
+
+    @cached_property
+    def scheme_top(self) -> DataFrame:
+        return sensitivity.top_k_per_scheme(self.scheme_scores)
+
+    @cached_property
+    def scheme_pairs(self) -> DataFrame:
+        return sensitivity.scheme_pairs(self.spark, [*[n for n, _ in S.FRICTION_SCHEMES], sensitivity.PCA_SCHEME])
