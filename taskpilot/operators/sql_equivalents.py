@@ -10,6 +10,7 @@ are not used by the jobs.
 
 from __future__ import annotations
 
+from .. import schemas
 from .. import settings as S
 from ..functions.text import UNICODE_WHITESPACE
 
@@ -518,3 +519,93 @@ OLS_TREND_SQL = (
 UNION ALL
 SELECT 'friction_on_gap', risk_flag, {_ols('friction_score', 'gap_raw')} FROM friction_table WHERE risk_flag IS NOT NULL GROUP BY risk_flag"""
 )
+
+# profiling and audits ---------------------------------------------------------------
+
+_NUMERIC = [(c, t) for c, t in schemas.TASK_MASTER_COLUMNS if t in ("bigint", "double")]
+
+
+def _miss(c: str, t: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if t == "double" else f"{c} IS NULL"
+
+
+def _pct_sql(n: str) -> str:
+    return f"coalesce(round(100.0 * {n} / nullif(count(*), 0), 2), 0.0)"
+
+
+MISSING_SUMMARY_SQL = (
+    _with(*PREP_CTES)
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", CAST(count(*) FILTER (WHERE {_miss(c, t)}) AS BIGINT) AS n_null, "
+        f"{_pct_sql(f'count(*) FILTER (WHERE {_miss(c, t)})')} AS pct_null FROM task_master"
+        for c, t in schemas.TASK_MASTER_COLUMNS
+    )
+)
+NUMERIC_PROFILE_SQL = (
+    _with(*PREP_CTES)
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", '{t}' AS dtype, CAST(count(*) FILTER (WHERE {_miss(c, t)}) AS BIGINT) AS n_null, "
+        f"{_pct_sql(f'count(*) FILTER (WHERE {_miss(c, t)})')} AS pct_null, CAST(min({c}) AS DOUBLE) AS min, "
+        f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, CAST(max({c}) AS DOUBLE) AS max FROM task_master"
+        for c, t in _NUMERIC
+    )
+)
+RATING_COVERAGE_SQL = (
+    _with(*PREP_CTES)
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS flag, CAST(count(*) FILTER (WHERE {f}) AS BIGINT) AS n_true, "
+        f"count(*) FILTER (WHERE {f}) / nullif(count(*), 0) AS share_true FROM task_master"
+        for f in ("has_expert_rating", "has_worker_rating")
+    )
+)
+MISSING_PATTERNS_SQL = (
+    _with(*PREP_CTES)
+    + "SELECT missing, CAST(count(*) AS BIGINT) AS n_tasks FROM (SELECT concat_ws(', ', "
+    + ", ".join(f"CASE WHEN {_miss(c, 'double')} THEN '{c}' END" for c in S.ROI_REQUIRED_COLUMNS)
+    + ") AS missing FROM task_master) WHERE missing <> '' GROUP BY missing"
+)
+_HIST_VALUES = " UNION ALL ".join(
+    [f"SELECT '{m}' AS measure, 'all' AS \"group\", 20 AS bins, CAST({m} AS DOUBLE) AS x FROM task_master" for m in ("expert_capacity", "worker_desire", "worker_job_security", "worker_enjoyment")]
+    + [f"SELECT '{m}', 'all', 15, {m} FROM roi_table WHERE is_complete" for m in ("market_scale", "task_exposure", "automation_potential", "roi_index")]
+    + ["SELECT 'friction_score', risk_flag, 20, friction_score FROM friction_table WHERE risk_flag IS NOT NULL"]
+)
+HISTOGRAM_SQL = (
+    _with(*PREP_CTES, ROI_CTE, FRICTION_CTE)
+    + f""", hv AS (SELECT * FROM ({_HIST_VALUES}) WHERE x IS NOT NULL AND NOT isnan(x)),
+hs AS (SELECT measure, "group", min(x) AS mn, max(x) AS mx, max(bins) AS bins FROM hv GROUP BY measure, "group"),
+hn AS (SELECT *, CASE WHEN mx = mn THEN 1 ELSE bins END AS n, (mx - mn) / (CASE WHEN mx = mn THEN 1 ELSE bins END) AS w FROM hs),
+hb AS (SELECT measure, "group", CAST(CASE WHEN w = 0 THEN 0 ELSE least(floor((x - mn) / w), n - 1) END AS BIGINT) AS bin
+       FROM hv JOIN hn USING (measure, "group")),
+hc AS (SELECT measure, "group", bin, count(*) AS c FROM hb GROUP BY ALL),
+he AS (SELECT measure, "group", CAST(b AS BIGINT) AS bin, mn + b * w AS lo, mn + (b + 1) * w AS hi
+       FROM hn, range(0, n) t(b))
+SELECT measure, "group", bin, lo, hi, CAST(coalesce(c, 0) AS BIGINT) AS count
+FROM he LEFT JOIN hc USING (measure, "group", bin)"""
+)
+OUTPUT_INVARIANTS_SQL = (
+    _with(*PREP_CTES, ROI_CTE)
+    + """SELECT count(*) = count(DISTINCT task_id) AS ids_unique,
+       count(*) FILTER (WHERE is_complete AND roi_index IS NOT NULL AND NOT (roi_index BETWEEN 0 AND 1)) = 0 AS complete_in_range,
+       count(*) FILTER (WHERE NOT is_complete AND roi_index IS NOT NULL) = 0 AS incomplete_unscored
+FROM roi_table"""
+)
+_AUDIT = [
+    *[(f"raw_rows_{t}", f"(SELECT count(*) FROM {t})") for t in ("task_statements", "expert_ratings", "worker_desires", "worker_metadata")],
+    ("clean_rows_expert_ratings", "(SELECT count(*) FROM clean_expert)"),
+    ("clean_rows_worker_desires", "(SELECT count(*) FROM clean_worker)"),
+    ("duplicates_dropped_expert_ratings", "(SELECT count(*) FROM expert_ratings) - (SELECT count(*) FROM clean_expert)"),
+    ("duplicates_dropped_worker_desires", "(SELECT count(*) FROM worker_desires) - (SELECT count(*) FROM clean_worker)"),
+    ("profiles_kept", "(SELECT count(*) FROM clean_profiles)"),
+    ("tasks_missing_wage", "(SELECT count(*) FILTER (WHERE wage_missing) FROM clean_tasks)"),
+    ("occupations_before_cohort", "(SELECT count(DISTINCT occupation) FROM clean_tasks)"),
+    ("tasks_before_cohort", "(SELECT count(DISTINCT task_id) FROM clean_tasks)"),
+    ("occupations_after_cohort", "(SELECT count(DISTINCT occupation) FROM task_master)"),
+    ("tasks_after_cohort", "(SELECT count(DISTINCT task_id) FROM task_master)"),
+    ("unscoreable_tasks", "(SELECT count(*) FILTER (WHERE NOT (has_expert_rating AND has_worker_rating)) FROM task_master)"),
+    ("red_tasks", "(SELECT count(*) FILTER (WHERE risk_flag = 'red') FROM friction_table)"),
+    ("complete_tasks", "(SELECT count(*) FILTER (WHERE is_complete) FROM roi_table)"),
+]
+STAGE_ROW_AUDIT_SQL = (
+    _with(*PREP_CTES, CLEAN_PROFILES_CTE, ROI_CTE, FRICTION_CTE)
+    + " UNION ALL ".join(f"SELECT '{m}' AS metric, CAST({e} AS BIGINT) AS value" for m, e in _AUDIT)
+)

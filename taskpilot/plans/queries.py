@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, portfolio, roi, rules, sensitivity
+from ..operators import cleaning, cohort, friction, portfolio, profiling, roi, rules, sensitivity
 from .workbench import Workbench
 
 
@@ -328,3 +328,51 @@ def ols_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares trend lines of desire on capacity and friction on raw gap."""
     wb = _wb(spark, folder)
     return sensitivity.ols_trend(wb.task_master, wb.friction_table)
+
+
+# profiling and audits -------------------------------------------------------------
+
+
+def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing count and percent of every task master column."""
+    return profiling.missing_summary(_wb(spark, folder).task_master)
+
+
+def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, missing values, minimum, median and maximum of numeric master columns."""
+    return profiling.numeric_profile(_wb(spark, folder).task_master)
+
+
+def rating_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many cohort tasks have expert and worker ratings."""
+    return profiling.rating_coverage(_wb(spark, folder).task_master)
+
+
+def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks counted by which required ROI inputs are missing."""
+    return profiling.missing_patterns(_wb(spark, folder).task_master)
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width bin counts of ratings, ROI measures and friction scores."""
+    wb = _wb(spark, folder)
+    return profiling.histogram(profiling.histogram_values(wb.task_master, wb.roi_table, wb.friction_table))
+
+
+def output_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariants of the ROI table: unique ids, scores in range, none on incomplete tasks."""
+    return profiling.output_invariants(_wb(spark, folder).roi_table)
+
+
+def stage_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts through preparation and scoring as named metrics."""
+    wb = _wb(spark, folder)
+    raw = {
+        "task_statements": wb.raw.task_statements,
+        "expert_ratings": wb.raw.expert_ratings,
+        "worker_desires": wb.raw.worker_desires,
+        "worker_metadata": wb.raw.worker_metadata,
+    }
+    return profiling.stage_row_audit(
+        raw, wb.clean_tasks, wb.clean_expert, wb.clean_worker, wb.clean_profiles, wb.task_master, wb.friction_table, wb.roi_table
+    )

@@ -89,7 +89,7 @@ RAW_TABLES = {
 }
 
 # Stage schema of the task master (one row per cohort task).
-TASK_MASTER = _ddl(
+TASK_MASTER_COLUMNS = (
     ("task_id", "bigint"),
     ("soc_code", "string"),
     ("occupation", "string"),
@@ -114,6 +114,7 @@ TASK_MASTER = _ddl(
     ("has_expert_rating", "boolean"),
     ("has_worker_rating", "boolean"),
 )
+TASK_MASTER = _ddl(*TASK_MASTER_COLUMNS)
 
 
 def struct(ddl: str) -> StructType:
