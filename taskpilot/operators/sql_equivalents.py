@@ -609,3 +609,13 @@ STAGE_ROW_AUDIT_SQL = (
     _with(*PREP_CTES, CLEAN_PROFILES_CTE, ROI_CTE, FRICTION_CTE)
     + " UNION ALL ".join(f"SELECT '{m}' AS metric, CAST({e} AS BIGINT) AS value" for m, e in _AUDIT)
 )
+
+# CSV edges ------------------------------------------------------------------------
+
+CSV_PROCESSED_SCAN_SQL = TASK_MASTER_SQL
+CSV_SINK_BOM_SQL = _FR_BASE + "SELECT task_id, friction_score, risk_flag, main_reason FROM friction_table"
+CSV_SINK_FIXED_PRECISION_SQL = (
+    _ROI_BASE
+    + """SELECT CAST(task_id AS VARCHAR) AS task_id, printf('%.6f', roi_index) AS roi_index,
+       printf('%.6f', market_scale) AS market_scale, strategy_zone FROM roi_table"""
+)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..operators import cleaning, cohort, friction, portfolio, profiling, roi, rules, sensitivity
+from ..session import new_output_dir
+from ..sources import csv as csv_io
+from . import jobs
 from .workbench import Workbench
 
 
@@ -376,3 +379,60 @@ def stage_row_audit(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.stage_row_audit(
         raw, wb.clean_tasks, wb.clean_expert, wb.clean_worker, wb.clean_profiles, wb.task_master, wb.friction_table, wb.roi_table
     )
+
+
+# whole jobs and CSV edges ------------------------------------------------------------
+
+
+def _jobs_root(spark: SparkSession) -> str:
+    return new_output_dir(spark, "jobs")
+
+
+def build_master_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the preparation job and return the stored task master."""
+    outs = jobs.build_master_tables(spark, folder, _jobs_root(spark))
+    return spark.read.parquet(outs.task_master).orderBy("occupation", "task_id")
+
+
+def build_roi_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run preparation and the ROI job; return the stored ROI table."""
+    root = _jobs_root(spark)
+    prepared = jobs.build_master_tables(spark, folder, root)
+    outs = jobs.build_roi_outputs(spark, prepared.task_master, root)
+    return roi.order_by_roi(spark.read.parquet(outs.roi_table))
+
+
+def build_friction_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run preparation and the friction job; return the stored friction table."""
+    root = _jobs_root(spark)
+    prepared = jobs.build_master_tables(spark, folder, root)
+    outs = jobs.build_friction_outputs(spark, prepared.task_master, prepared.worker_level, root)
+    return friction.order_by_friction(spark.read.parquet(outs.friction_table))
+
+
+def build_sensitivity_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run preparation and the sensitivity job; return the stored pairwise agreement."""
+    root = _jobs_root(spark)
+    prepared = jobs.build_master_tables(spark, folder, root)
+    outs = jobs.build_sensitivity_outputs(spark, prepared.task_master, root)
+    return spark.read.parquet(outs.scheme_agreement).orderBy("_pair").drop("_pair")
+
+
+def csv_processed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The task master read back from its stored CSV export with declared types."""
+    prepared = jobs.build_master_tables(spark, folder, _jobs_root(spark))
+    return jobs.read_master(spark, prepared.task_master_csv)
+
+
+def csv_sink_bom(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the friction table as headered CSV with a byte-order mark; return what was written."""
+    table = _wb(spark, folder).friction_table
+    path = csv_io.write_csv_bom(table, new_output_dir(spark, "friction_table_csv"))
+    return csv_io.read_csv_typed(spark, path, table.schema).select("task_id", "friction_score", "risk_flag", "main_reason")
+
+
+def csv_sink_fixed_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ROI table as CSV with six-decimal floats; return the written text."""
+    table = _wb(spark, folder).roi_table
+    path = csv_io.write_csv_fixed_precision(table, new_output_dir(spark, "roi_table_csv"))
+    return csv_io.read_csv_text(spark, path, table.columns).select("task_id", "roi_index", "market_scale", "strategy_zone")
