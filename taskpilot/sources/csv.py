@@ -22,6 +22,10 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "None")
 
 BOM = "\ufeff"
 
+# Read-side null marker: an unquoted empty field is read as this text and
+# then as NULL, while a quoted empty field ("") stays an empty string.
+_EMPTY_FIELD = "\u0000"
+
 
 def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
@@ -85,6 +89,8 @@ def read_stage_csv(spark: SparkSession, path: str, ddl: str, repair_text: bool =
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .csv(path)
     )
     names = [n.lstrip(BOM) for n in raw.columns]
@@ -162,6 +168,8 @@ def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataF
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .csv(path)
     )
 
@@ -173,5 +181,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", _EMPTY_FIELD)
+        .option("emptyValue", "")
         .csv(path)
     )
