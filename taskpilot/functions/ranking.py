@@ -129,3 +129,23 @@ def quantile_row(df: DataFrame, value: str, qs: Sequence[float], names: Sequence
     return q.agg(
         *[F.max(F.when(F.col("q") == F.lit(float(x)), F.col("value"))).alias(n) for x, n in zip(qs, names, strict=True)]
     )
+
+
+# Relative rank error of ``approx_quantiles``: 1 / APPROX_ACCURACY of the count.
+APPROX_ACCURACY = 1_000
+
+
+def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Approximate quantiles ``(q, value)`` from a bounded-memory sketch.
+
+    Each value is an input value whose rank is within ``n / accuracy`` of
+    ``q x (n - 1)``; NULL when there are no values.  Unlike
+    ``exact_quantiles`` the memory per task does not grow with the number of
+    distinct values, so this suits very large task sets; cut-offs may move
+    slightly, which only changes labels of tasks between the exact and the
+    approximate value.
+    """
+    spark = df.sparkSession
+    qdf = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_i int, q double")
+    sketch = df.agg(F.percentile_approx(value, [float(q) for q in qs], accuracy).alias("_v"))
+    return qdf.crossJoin(sketch).select("q", F.col("_v")[F.col("_i")].alias("value"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.numeric import round_half_even
-from ..functions.ranking import exact_quantiles, quantile_row
+from ..functions.ranking import approx_quantiles, exact_quantiles, quantile_row
 
 FRICTION_TABLE_COLUMNS = (
     "task_id",
@@ -195,3 +195,10 @@ def friction_by_group(
         round_half_even(F.sum(red) / F.sum("_n") * F.lit(100.0), 1).alias("pct_red"),
         F.sum("_n").cast("bigint").alias("responses"),
     )
+
+
+def approx_friction_quantiles(friction: DataFrame, q: float = S.RED_FLAG_QUANTILE) -> DataFrame:
+    """Approximate red-flag cut-off as a row ``(measure, q, value)``."""
+    return approx_quantiles(friction.select("friction_score"), "friction_score", [q]).select(
+        F.lit("friction_score").alias("measure"), "q", "value"
+    )

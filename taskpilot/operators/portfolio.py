@@ -9,6 +9,7 @@ where the order is the result (ranked listings, top-k).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -261,3 +262,72 @@ def action_plan_prompts(view: DataFrame) -> DataFrame:
         _field("human_skills"),
     )
     return view.select("task_id", prompt.alias("prompt"))
+
+
+# dashboard refresh -----------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Selection:
+    """One portfolio filter selection; empty lists mean no filter on that field."""
+
+    occupations: tuple[str, ...] = ()
+    risks: tuple[str, ...] = ()
+    wage_range: tuple[float, float] | None = None
+    task_id: int | None = None
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """Every figure of the portfolio dashboard for one selection (lazy DataFrames)."""
+
+    filtered: DataFrame
+    business: DataFrame
+    workforce: DataFrame
+    red_reasons: DataFrame
+    quadrants: DataFrame
+    ranked: DataFrame
+
+
+def dashboard_refresh(view: DataFrame, selection: Selection = Selection()) -> Dashboard:
+    """Filter the stored portfolio once and derive every dashboard figure from it.
+
+    Scores are not recomputed; the quadrant medians follow the selection.
+    """
+    filtered = portfolio_filter(view, selection.occupations, selection.risks, selection.wage_range, selection.task_id)
+    return Dashboard(
+        filtered=filtered,
+        business=business_kpis(filtered),
+        workforce=workforce_kpis(filtered),
+        red_reasons=red_reason_counts(filtered),
+        quadrants=strategy_quadrant(filtered),
+        ranked=ranked_detail(filtered),
+    )
+
+
+def dashboard_figures(d: Dashboard) -> DataFrame:
+    """The dashboard's summary figures as one long table ``(figure, label, value)``.
+
+    KPI rows, red-reason counts and quadrant counts; each part is a small
+    aggregate of the filtered view.
+    """
+
+    def kpis(df: DataFrame, figure: str) -> DataFrame:
+        cols = df.columns
+        return df.select(
+            F.inline(
+                F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in cols])
+            )
+        ).select(F.lit(figure).alias("figure"), "label", "value")
+
+    reasons = d.red_reasons.select(
+        F.lit("red_reason").alias("figure"), F.col("main_reason").alias("label"), F.col("count").cast("double").alias("value")
+    )
+    quadrants = (
+        d.quadrants.groupBy("quadrant")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit("quadrant").alias("figure"), F.col("quadrant").alias("label"), F.col("n").cast("double").alias("value"))
+    )
+    return kpis(d.business, "business_kpi").unionByName(kpis(d.workforce, "workforce_kpi")).unionByName(reasons).unionByName(
+        quadrants
+    )

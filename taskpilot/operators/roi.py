@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.numeric import clip, nan_to_null
-from ..functions.ranking import average_rank, exact_quantiles, quantile_row
+from ..functions.ranking import approx_quantiles, average_rank, exact_quantiles, quantile_row
 from ..sources.tables import require_columns
 
 ROI_TABLE_COLUMNS = (
@@ -232,3 +232,10 @@ def roi_quantiles(roi: DataFrame, qs: Sequence[float] = S.ZONE_QUANTILES) -> Dat
     return exact_quantiles(roi.select("roi_index"), "roi_index", qs).select(
         F.lit("roi_index").alias("measure"), "q", "value"
     )
+
+
+def approx_roi_quantiles(roi: DataFrame, qs: Sequence[float] = S.ZONE_QUANTILES) -> DataFrame:
+    """Approximate ROI cut-off quantiles as rows ``(measure, q, value)``."""
+    return approx_quantiles(roi.select("roi_index"), "roi_index", qs).select(
+        F.lit("roi_index").alias("measure"), "q", "value"
+    )

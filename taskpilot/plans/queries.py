@@ -148,14 +148,7 @@ def quantile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def approx_quantile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """Cut-off quantiles from a bounded-memory sketch, for very large task sets."""
     wb = _wb(spark, folder)
-    r = wb.roi_scores.agg(F.percentile_approx("roi_index", list(S.ZONE_QUANTILES), 10_000).alias("v"))
-    f = wb.friction_scores.agg(F.percentile_approx("friction_score", [S.RED_FLAG_QUANTILE], 10_000).alias("v"))
-    rows = [("roi_index", q, r, i) for i, q in enumerate(S.ZONE_QUANTILES)] + [("friction_score", S.RED_FLAG_QUANTILE, f, 0)]
-    out = None
-    for measure, q, src, i in rows:
-        part = src.select(F.lit(measure).alias("measure"), F.lit(float(q)).alias("q"), F.col("v")[i].alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return roi.approx_roi_quantiles(wb.roi_scores).unionByName(friction.approx_friction_quantiles(wb.friction_scores))
 
 
 def strategy_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +210,7 @@ def recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _view(wb: Workbench) -> DataFrame:
-    return portfolio.portfolio_view(wb.roi_table, wb.friction_table, wb.recommendations_by_task)
+    return wb.portfolio_view
 
 
 def portfolio_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +254,12 @@ def portfolio_filter(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.portfolio_filter(_view(_wb(spark, folder)), risks=["red"], wage_range=(60000.0, 120000.0))
 
 
+def portfolio_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard figures (KPIs, red reasons, quadrant counts) for tasks flagged red or green."""
+    selection = portfolio.Selection(risks=("red", "green"))
+    return portfolio.dashboard_figures(portfolio.dashboard_refresh(_view(_wb(spark, folder)), selection))
+
+
 def ranked_detail(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.ranked_detail(_view(_wb(spark, folder)))
 

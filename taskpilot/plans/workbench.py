@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, master, rollups, roi, rules, sensitivity
+from ..operators import cleaning, cohort, friction, master, portfolio, rollups, roi, rules, sensitivity
+from ..sources.csv import repair_stored_text
 from ..session import materialize
 from ..sources.tables import RawTables, read_raw_tables
 
@@ -117,6 +118,17 @@ class Workbench:
     def recommendations_by_task(self) -> DataFrame:
         return rules.with_recommendations(self.task_master).select("task_id", "agent_role", "human_skills")
 
+    @cached_property
+    def portfolio_view(self) -> DataFrame:
+        """The portfolio over stored score tables, with mis-decoded text repaired on read."""
+        roi_part = repair_stored_text(
+            self.roi_table.select("task_id", "occupation", "task", "wage", "roi_index", "strategy_zone", "data_confidence")
+        )
+        friction_part = repair_stored_text(
+            self.friction_table.select("task_id", "friction_score", "risk_flag", "main_reason")
+        )
+        return portfolio.portfolio_view(roi_part, friction_part, self.recommendations_by_task)
+
     # sensitivity ----------------------------------------------------------
     @cached_property
     def weight_schemes(self) -> DataFrame:
