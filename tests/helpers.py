@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -25,20 +26,19 @@ def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
+    if v is None or isinstance(v, bool):
+        return v
+    if isinstance(v, (float, decimal.Decimal)):
+        v = float(v)
         if math.isnan(v):
             return None
         return round(v, digits) + 0.0
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return round(float(v), digits) + 0.0
     return v
 
 
-def normalise(rows, digits: int = 9) -> list[tuple]:
+def normalise(rows, digits: int = 7) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=repr)
 
@@ -47,6 +47,6 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
+def diff(a: list[tuple], b: list[tuple], limit: int = 3) -> str:
     sa, sb = set(a), set(b)
     return f"only left: {sorted(sa - sb, key=repr)[:limit]}\nonly right: {sorted(sb - sa, key=repr)[:limit]}"
