@@ -13,6 +13,11 @@ quantile is derived from the distinct values and their counts instead:
 
 The result gives, for each distinct value, how many values lie below it.
 Average ranks and exact interpolated quantiles follow from that.
+
+When a measured count shows at most ``SINGLE_TASK_DISTINCT`` distinct
+values, steps 2 and 3 collapse into one window per group: sorting that
+many rows in one task is cheaper than the extra stages of the bucketed
+plan.  Larger inputs always take the bucketed plan.
 """
 
 from __future__ import annotations
@@ -29,6 +34,9 @@ RANK_BUCKETS = 64
 # Relative rank accuracy of the approximate bucket bounds (1 / accuracy).
 BOUND_ACCURACY = 10_000
 
+# Distinct values (over all groups) up to which one window per group is used.
+SINGLE_TASK_DISTINCT = 1_000_000
+
 
 def value_positions(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = RANK_BUCKETS) -> DataFrame:
     """Distinct non-NULL values with their counts and positions.
@@ -40,6 +48,16 @@ def value_positions(df: DataFrame, value: str, groups: Sequence[str] = (), bucke
     g = list(groups)
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("cnt"))
+    if counts.count() <= SINGLE_TASK_DISTINCT:  # size check on the distinct values
+        by_group = Window.partitionBy(*g)
+        running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            *g,
+            value,
+            "cnt",
+            F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("below"),
+            F.sum("cnt").over(by_group).alias("n"),
+        )
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx(value, fractions, BOUND_ACCURACY).alias("_bounds"))
     if g:

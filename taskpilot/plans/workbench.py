@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import settings as S
 from ..operators import cleaning, cohort, friction, master, portfolio, rollups, roi, rules, sensitivity
 from ..sources.csv import repair_stored_text
-from ..session import materialize
+from .. import schemas
+from ..session import input_fingerprint, materialize, materialize_once
 from ..sources.tables import RawTables, read_raw_tables
 
 
@@ -32,6 +33,22 @@ class Workbench:
         # read back, so downstream plans stay short and are not recomputed.
         self.store_stages = store_stages
 
+    @cached_property
+    def _inputs_key(self) -> tuple:
+        """Identity of the raw inputs: their files' paths, sizes and modification times."""
+        if self._raw is not None or self.folder is None:
+            return ("in-memory", id(self))
+        paths = [f"{self.folder.rstrip('/')}/{n}.parquet" for n in schemas.RAW_TABLES]
+        return input_fingerprint(self.spark, paths)
+
+    def _store(self, df: DataFrame, label: str) -> DataFrame:
+        """Store a stage table once per session and inputs (see ``materialize_once``)."""
+        if not self.store_stages:
+            return df
+        if self._raw is not None:
+            return materialize(df, label)
+        return materialize_once(df, label, (label, self._inputs_key))
+
     @cached_property
     def raw(self) -> RawTables:
         return self._raw if self._raw is not None else read_raw_tables(self.spark, self.folder)
@@ -81,7 +98,7 @@ class Workbench:
     def task_master(self) -> DataFrame:
         """The task master, stored once per workbench (see ``materialize``)."""
         df = master.task_master(self.cohort_tasks, self.expert_rollup, self.worker_rollup)
-        return materialize(df, "task_master") if self.store_stages else df
+        return self._store(df, "task_master")
 
     @cached_property
     def worker_level(self) -> DataFrame:
@@ -98,17 +115,17 @@ class Workbench:
     @cached_property
     def roi_scores(self) -> DataFrame:
         df = roi.roi_scores(self.task_master)
-        return materialize(df, "roi_scores") if self.store_stages else df
+        return self._store(df, "roi_scores")
 
     @cached_property
     def roi_table(self) -> DataFrame:
         df = roi.label_roi_scores(self.roi_scores)
-        return materialize(df, "roi_table") if self.store_stages else df
+        return self._store(df, "roi_table")
 
     @cached_property
     def friction_scores(self) -> DataFrame:
         df = friction.friction_scores(self.task_master)
-        return materialize(df, "friction_scores") if self.store_stages else df
+        return self._store(df, "friction_scores")
 
     @cached_property
     def friction_table(self) -> DataFrame:
@@ -137,7 +154,7 @@ class Workbench:
     @cached_property
     def scheme_scores(self) -> DataFrame:
         df = sensitivity.scheme_scores(self.friction_scores, self.weight_schemes, keep=["occupation"])
-        return materialize(df, "scheme_scores") if self.store_stages else df
+        return self._store(df, "scheme_scores")
 
     @cached_property
     def scheme_top(self) -> DataFrame:

@@ -70,3 +70,44 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Stage tables already stored in this session, by (application, stage key).
+_STORED_STAGES: dict[tuple[str, tuple], str] = {}
+
+
+def input_fingerprint(spark: SparkSession, paths) -> tuple:
+    """Path, size and modification time of every file under ``paths`` (file metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((p, None, None))
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def materialize_once(df: DataFrame, label: str, key: tuple) -> DataFrame:
+    """``materialize`` unless this session already stored the stage for ``key``.
+
+    ``key`` must identify the stage and its inputs (for example the stage
+    name and ``input_fingerprint`` of the raw tables), so that a changed
+    input is stored afresh while repeated queries over the same inputs
+    start from the stored table, as later jobs of a pipeline do.
+    """
+    spark = df.sparkSession
+    reg_key = (spark.sparkContext.applicationId, key)
+    path = _STORED_STAGES.get(reg_key)
+    if path is not None:
+        return spark.read.parquet(path)
+    path = new_output_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    _STORED_STAGES[reg_key] = path
+    return spark.read.parquet(path)

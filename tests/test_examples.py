@@ -189,3 +189,22 @@ def test_kpis_are_zero_on_empty_view(spark):
     b = portfolio.business_kpis(view).first()
     assert b.n_tasks == 0 and b.pct_automate_now == 0.0 and b.pct_red == 0.0 and b.mean_roi is None
     assert portfolio.workforce_kpis(view).first().pct_manual_review == 0.0
+
+
+def test_bucketed_rank_path_matches_pandas(spark, monkeypatch):
+    """The plan used for many distinct values (forced here) gives the same ranks and quantiles."""
+    import numpy as np
+    import pandas as pd
+
+    from taskpilot.functions import ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_DISTINCT", 0)
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"task_id": range(4000), "g": rng.integers(0, 3, 4000), "v": rng.integers(0, 500, 4000).astype(float)})
+    df = spark.createDataFrame(pdf).repartition(5)
+    got = ranking.average_rank(df, "v", "rk", groups=["g"]).toPandas().set_index("task_id")["rk"].sort_index()
+    want = pdf.set_index("task_id").groupby("g")["v"].rank(method="average").sort_index()
+    assert np.allclose(got.to_numpy(), want.to_numpy())
+    q = {r.q: r.value for r in ranking.exact_quantiles(df, "v", [0.1, 0.4, 0.75]).collect()}
+    for x in (0.1, 0.4, 0.75):
+        assert q[x] == pytest.approx(float(np.quantile(pdf["v"], x)))
