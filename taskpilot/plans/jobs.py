@@ -42,12 +42,20 @@ def build_master_tables(spark: SparkSession, folder: str, out_root: str) -> Mast
     """
     raw = read_raw_tables(spark, folder)  # raises on a missing column, before any write
     tasks = cleaning.clean_tasks(raw.task_statements)
-    expert = cleaning.clean_expert_ratings(raw.expert_ratings)
-    worker = cleaning.clean_worker_responses(raw.worker_desires)
+    # The cleaned rating tables feed the rollups and the answer-level table;
+    # each is stored once so the dedup shuffle runs once and later stages
+    # start from stored files.
+    expert = spark.read.parquet(
+        stage_store.write_version(cleaning.clean_expert_ratings(raw.expert_ratings), out_root, "clean_expert_ratings")
+    )
+    worker = spark.read.parquet(
+        stage_store.write_version(cleaning.clean_worker_responses(raw.worker_desires), out_root, "clean_worker_responses")
+    )
     profiles = cleaning.clean_worker_profiles(raw.worker_metadata)
 
+    # Titles are compared after trimming, so the raw tables give the same pairs.
     mismatches = cohort.label_consistency(
-        tasks, {"expert_ratings": expert, "worker_desires": worker}
+        raw.task_statements, {"expert_ratings": raw.expert_ratings, "worker_desires": raw.worker_desires}
     ).groupBy("source").agg(F.count(F.lit(1)).alias("n"))
     for row in mismatches.collect():  # at most one row per rating table
         log.warning("%s: %d task title mismatches", row["source"], row["n"])

@@ -60,11 +60,13 @@ class Workbench:
 
     @cached_property
     def clean_expert(self) -> DataFrame:
-        return cleaning.clean_expert_ratings(self.raw.expert_ratings)
+        """Cleaned expert ratings, stored once (used by rollups and audits)."""
+        return self._store(cleaning.clean_expert_ratings(self.raw.expert_ratings), "clean_expert_ratings")
 
     @cached_property
     def clean_worker(self) -> DataFrame:
-        return cleaning.clean_worker_responses(self.raw.worker_desires)
+        """Cleaned worker answers, stored once (used by rollups, the answer table and audits)."""
+        return self._store(cleaning.clean_worker_responses(self.raw.worker_desires), "clean_worker_responses")
 
     @cached_property
     def clean_profiles(self) -> DataFrame:
