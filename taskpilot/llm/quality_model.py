@@ -166,7 +166,8 @@ def train_quality_model(
     if min(y.sum(), len(y) - y.sum()) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, 30.0)
     sizes = np.array([len(f) for f in table["features"]])
-    index, shares = np.concatenate(table["features"].to_list()), np.concatenate(table["shares"].to_list())
+    index = np.concatenate(table["features"].to_list()).astype(np.int64)
+    shares = np.concatenate(table["shares"].to_list()).astype(float)
     row = np.repeat(np.arange(len(y)), sizes)
     held = np.zeros(len(y), bool)
     for kind in (0, 1):

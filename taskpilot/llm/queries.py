@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from . import (
     chat_format,
+    interpolated_lm,
+    jaccard_join,
     language_id,
     quality_model,
+    repeated_text,
     sequence_packing,
     source_mix,
     spot_signatures,
@@ -38,6 +41,12 @@ def key_remainder(key: str, parts: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(parts)), F.lit(0))
 
 
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by three-word shingle sets with a Jaccard similarity of 0.9 or more."""
+    docs = _table(spark, folder, "documents")
+    return jaccard_join.link_documents(docs, {"doc_id": F.col("doc_id")}, width=3, percent=90)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labels of two folds of three."""
     docs = _table(spark, folder, "documents")
@@ -52,6 +61,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
+def deduplicated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur twice."""
+    left = repeated_text.remove_repeats(_table(spark, folder, "documents"), {"doc_id": F.col("doc_id")})
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited form, and how alike they are."""
     return spot_signatures.fingerprint_documents(_table(spark, folder, "documents"))
@@ -64,6 +79,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_packing.pack_pieces(pieces)
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six folds of seven."""
+    fold = key_remainder("doc_id", 7)
+    keep = {"doc_id": F.col("doc_id"), "held_out": fold == 2}
+    return interpolated_lm.score_texts(_table(spark, folder, "documents"), fold != 2, fold == 3, keep)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations given as one row for each turn, and digest what can be read back from the result."""
     filled = turns.select(
