@@ -71,16 +71,16 @@ def canonical_turns(records: DataFrame) -> Column:
     def turn(role: Column, text: Column) -> Column:
         return F.struct(role.cast("string").alias("role"), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
 
+    def listed(items: str, role: str, text: str) -> Column:
+        named = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
+        return F.transform(F.col(items), lambda m: turn(F.coalesce(named[m[role]], m[role], F.lit("")), m[text]))
+
     out = F.lit(None).cast("array<struct<role:string,text:string>>")
     for paths, mapping in LAYOUTS:
         if not paths <= there.keys():
             continue
         if isinstance(mapping[0], str):
-            items, role, text = mapping
-            named = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-            turns = F.transform(
-                F.col(items), lambda m, r=role, t=text: turn(F.coalesce(named[m[r]], m[r], F.lit("")), m[t])
-            )
+            turns = listed(*mapping)
         else:
             turns = F.array(*[turn(F.col(r[1:]) if r[0] == "=" else F.lit(r), F.col(t)) for r, t in mapping])
         out = F.when(own == layout_fingerprint(list(paths)), turns).otherwise(out)

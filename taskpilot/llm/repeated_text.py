@@ -27,7 +27,9 @@ ANCHOR = 40
 REACH = LENGTH - ANCHOR  # how far an anchor can stand from the start of its string
 SYMBOL_BYTES = 40
 GROUP_CONTEXTS = 10_000
-BROADCAST_ROWS = 2_000_000  # of up to 24 bytes each; more are joined by a shuffle
+# What is broadcast: so many anchors, or so many places within texts.  More are joined by a shuffle.
+BROADCAST_ANCHORS = 2_000_000
+BROADCAST_PLACES = 1_000_000
 _POSITION = np.uint64(0xFFFFFFFF)
 _DOC = ["_id", "_hash"]
 
@@ -122,8 +124,10 @@ def _runs(found: np.ndarray) -> tuple[list, list]:
     return [x.tolist() for x in np.split(begin, at)], [x.tolist() for x in np.split(end - 1, at)]
 
 
-def _small(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+def _small(rows: DataFrame, places: str) -> DataFrame:
+    """A broadcast hint for a stored table of texts, if its lists ``places`` are small enough together."""
+    total = rows.agg(F.sum(F.size(places))).first()[0] or 0
+    return F.broadcast(rows) if total <= BROADCAST_PLACES else rows
 
 
 def repeated_spans(docs: DataFrame, text: str) -> DataFrame:
@@ -140,7 +144,8 @@ def repeated_spans(docs: DataFrame, text: str) -> DataFrame:
     again = stored.select(F.explode("anchor").alias("anchor")).groupBy("anchor").count().where("count > 1")
     again = materialize(again.select("anchor"), "repeated-anchors")
     each = stored.select(*_DOC, F.inline(F.arrays_zip("anchor", "context", "place", "first", "last")))
-    places = materialize(each.join(_small(again, again.count()), "anchor"), "anchor-places")
+    again = F.broadcast(again) if again.count() <= BROADCAST_ANCHORS else again
+    places = materialize(each.join(again, "anchor"), "anchor-places")
     example = F.min(F.struct(*_DOC, "place", "first", "last")).alias("_at")
     contexts = places.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), example)
     contexts = materialize(contexts, "anchor-contexts")
@@ -157,7 +162,7 @@ def repeated_spans(docs: DataFrame, text: str) -> DataFrame:
             out.append([raw[a["first"] : a["last"] + LENGTH] for a in own])
         return [out]
 
-    texts = docs.join(_small(asked, asked.count()), _DOC).dropDuplicates(_DOC)
+    texts = docs.join(_small(asked, "_asked"), _DOC).dropDuplicates(_DOC)
     texts = add_text_columns(texts, text, {"_asked": F.col("_asked")}, "_raw array<binary>", cut, reads={"_a": F.col("_asked")})
     texts = texts.select(F.inline(F.arrays_zip("_asked", "_raw"))).select("_asked.*", "_raw")
     texts = materialize(texts, "context-texts")
@@ -222,6 +227,6 @@ def remove_repeats(
         return np.diff(block.offsets), removed, runs, [k.decode("utf-8", "ignore") for k in kept] if as_text else kept
 
     whole = docs.select(*[c.alias(k) for k, c in keep.items()], F.col(text).alias("_text"), *[c.alias(n) for n, c in named.items()])
-    joined = whole.join(_small(spans, spans.count()), _DOC, "left")
+    joined = whole.join(_small(spans, "spans"), _DOC, "left")
     added = "n_bytes long, n_removed long, n_spans long, kept " + ("string" if as_text else "binary")
     return add_text_columns(joined, "_text", {k: F.col(k) for k in keep}, added, remove, reads={"_s": F.col("spans")})
