@@ -101,8 +101,8 @@ def frequent_words(counts: DataFrame) -> Vocabulary:
     """The words with over a millionth of all tokens, in classes."""
     totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, distinct = int(totals[0] or 0), int(totals[1])
-    table = counts.where(F.col("n") > tokens // FREQUENT_PARTS).toPandas()
-    words, n = table["word"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
+    table = counts.where(F.col("n") > tokens // FREQUENT_PARTS).toArrow()
+    words, n = table.column("word").to_numpy().view(np.uint64), table.column("n").to_numpy()
     order = np.argsort(words)
     words, n = words[order], n[order]
     classes = np.zeros(len(n), np.int64)
@@ -143,9 +143,10 @@ def learn_classes(docs: DataFrame, vocabulary: Vocabulary, tuning: Column, text:
     """log10 probability of each class (column) after each class (row)."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     cells = _count(docs, text, tuning, lambda tokens, first: shared.value.cells(tokens, first), "cell")
-    table, k = cells.toPandas(), vocabulary.n_classes
+    k = vocabulary.n_classes
+    cell, n, tuning_n = (c.to_numpy() for c in cells.toArrow().columns)
     main, held = np.zeros(k * k), np.zeros(k * k)
-    main[table["cell"]], held[table["cell"]] = table["n"], table["tuning_n"]
+    main[cell], held[cell] = n, tuning_n
     main, held = main.reshape(k, k), held.reshape(k, k)
 
     def bucket(counts):

@@ -112,13 +112,14 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, key: str, text: str,
                 f, n = np.unique(features[first[r] : first[r + 1]], return_counts=True)
                 own[r][0].append(f)
                 own[r][1].append(_SCALE * n / max(n.sum(), 1))
-        return [np.concatenate(f) for f, _ in own], [np.concatenate(v) for _, v in own]
+        numbers = [np.concatenate(f).astype(np.int32).tobytes() for f, _ in own]
+        return numbers, [np.concatenate(v).astype(np.float32).tobytes() for _, v in own]
 
     # at most ``rows`` keys and labels are broadcast
     rows_in = docs.join(F.broadcast(sample), F.col(key) == F.col("_key"))
     keep = {"order": order, "label": F.col("_label")}
-    found = add_text_columns(rows_in, text, keep, "features array<int>, shares array<float>", sparse)
-    return found.limit(2 * rows).toPandas().sort_values(["order"], kind="stable")
+    found = add_text_columns(rows_in, text, keep, "features binary, shares binary", sparse)
+    return found.limit(2 * rows).toArrow().sort_by([("order", "ascending"), ("features", "ascending")])
 
 
 def _fit(index, shares, row, y, rounds: int = 80, rate: float = 0.15, decay: float = 1e-4):
@@ -162,13 +163,14 @@ def train_quality_model(
     fewer than two labels of either kind, every text scores 1.
     """
     table = _labelled_features(docs, labels, key, text, label, rows)
-    y = (table["label"].to_numpy() > 0).astype(float)
+    y = (table.column("label").to_numpy() > 0).astype(float)
     if min(y.sum(), len(y) - y.sum()) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, 30.0)
-    sizes = np.array([len(f) for f in table["features"]])
-    index = np.concatenate(table["features"].to_list()).astype(np.int64)
-    shares = np.concatenate(table["shares"].to_list()).astype(float)
-    row = np.repeat(np.arange(len(y)), sizes)
+    numbers = table.column("features").to_pylist()
+    row = np.repeat(np.arange(len(y)), [len(f) // 4 for f in numbers])
+    index = np.frombuffer(b"".join(numbers), np.int32)
+    shares = np.frombuffer(b"".join(table.column("shares").to_pylist()), np.float32)
+    del numbers, table
     held = np.zeros(len(y), bool)
     for kind in (0, 1):
         held[np.flatnonzero(y == kind)[::5]] = True
