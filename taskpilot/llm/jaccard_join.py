@@ -4,9 +4,8 @@ The top of the search is laid out over the cluster.  Sets are classed by size,
 and each class cuts the space of hashes into one region more than the hashes in
 which two linked sets can differ; so linked sets have the same content in some
 region, and that content is a key they share.  Sets connected by keys form a
-family.  A family's sets go through a signature tree, which finds the links; a
-large family is cut into blocks by size, and only blocks whose sizes allow a
-link meet.
+family.  A family's sets go through a signature tree, which finds the links; in a
+large family, those of each shared key do.
 
 Sets of several hundred shingles have more regions than are needed: of
 ``REGION_KEYS`` regions, at least one agrees but for a chance of about one in a
@@ -85,38 +84,33 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _families(sets: DataFrame) -> DataFrame:
+def _families(keyed: DataFrame, shared: DataFrame) -> DataFrame:
     """(set_hash, family) of sets that share keys with others, by way of each key's smallest set."""
-    keyed = sets.select("set_hash", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("_last"))
-    shared = shared.where(F.col("a") < F.col("_last")).select("key", "a")
     edges = keyed.join(shared, "key").select("a", F.col("set_hash").alias("b"))
     return connected_components(edges).toDF("set_hash", "family")
 
 
-def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Deal each family's sets to ``part`` groups in which all pairs that can be linked meet."""
-    banded = members.withColumn("_band", F.floor(F.log("n") / math.log(100 / percent)).cast("int"))
-    counts = banded.groupBy("family", "_band").agg(F.count(F.lit(1)).alias("_n"))
-    cut = F.struct("_band", F.ceil(F.col("_n") / BLOCK_SETS).cast("int").alias("_cuts"))
-    large = counts.groupBy("family").agg(F.sum("_n").alias("_all"), F.map_from_entries(F.collect_list(cut)).alias("_cuts"))
-    large = large.where(F.col("_all") > BLOCK_SETS).drop("_all")
-    band, cuts = F.col("_band"), F.col("_cuts")
-    own = F.pmod(F.hash("set_hash"), cuts[band])
-
-    def pairs(other: Column, name) -> Column:
-        return F.when(
-            cuts[other].isNotNull(), F.transform(F.sequence(F.lit(0), cuts[other] - 1), lambda j: F.concat_ws(".", *name(j)))
-        ).otherwise(F.array().cast("array<string>"))
-
-    groups = F.concat(
-        pairs(band, lambda j: (band, F.least(own, j), band, F.greatest(own, j))),
-        pairs(band + 1, lambda j: (band, own, band + 1, j)),
-        pairs(band - 1, lambda j: (band - 1, j, band, own)),
+def _groups(families: DataFrame, keyed: DataFrame, shared: DataFrame) -> DataFrame:
+    """(set_hash, group, part): groups in which all sets that can be linked meet.
+
+    A family of up to ``BLOCK_SETS`` sets is one group.  In a larger one, the sets of each
+    shared key are, and what exceeds ``BLOCK_SETS`` there is cut into blocks that meet in pairs.
+    """
+    sizes = families.groupBy("family").count()
+    sized = families.join(sizes, "family")
+    small = sized.where(F.col("count") <= BLOCK_SETS).select("set_hash", F.col("family").alias("group"), F.lit("").alias("part"))
+    large = materialize(sized.where(F.col("count") > BLOCK_SETS).select("set_hash"), "large-families")
+    if large.isEmpty():
+        return small
+    rows = keyed.join(_small(large), "set_hash").join(shared, "key").select("key", "set_hash").distinct()
+    rows = materialize(rows, "large-family-keys")
+    blocks = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"))
+    own = F.pmod(F.hash("set_hash"), F.col("_blocks"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: F.concat_ws("-", F.least(own, j), F.greatest(own, j))
     )
-    placed = banded.join(large, "family", "left")
-    parts = F.when(cuts.isNull(), F.array(F.lit(""))).otherwise(groups)
-    return placed.select("family", F.explode(parts).alias("part"), "set_hash", "tokens")
+    cut = rows.join(blocks, "key").select("set_hash", F.col("key").alias("group"), F.explode(pairs).alias("part"))
+    return small.union(cut)
 
 
 def link_documents(
@@ -144,7 +138,10 @@ def link_documents(
     added = "n_shingles long, set_hash long, keys array<long>"
     rows = materialize(add_text_columns(docs, text, keep | {"_key": F.col(key)}, added, describe), "shingle-keys")
     filled = rows.where("n_shingles > 0")
-    families = _families(filled)
+    keyed = filled.select("set_hash", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("_last"))
+    shared = materialize(shared.where(F.col("a") < F.col("_last")).select("key", "a"), "shared-keys")
+    families = _families(keyed, shared)
 
     def tokens(block: TextBlock):
         found = shingle_sets(block, width)
@@ -160,7 +157,8 @@ def link_documents(
         return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
     stored = materialize(members, "shingle-sets")
-    links = _blocks(stored, percent).groupBy("family", "part").applyInArrow(link, "a long, b long")
+    groups = _groups(families, keyed, shared).join(stored.select("set_hash", "tokens"), "set_hash")
+    links = groups.groupBy("group", "part").applyInArrow(link, "a long, b long")
     components = connected_components(links).toDF("set_hash", "_root")
     by_set = filled.groupBy("set_hash").agg(F.min("_key").alias("_first"))
     rooted = by_set.join(components, "set_hash", "left").withColumn("_root", F.coalesce("_root", "set_hash"))

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from ..session import materialize
 from .text_arrays import TextBlock
 from .text_columns import add_text_columns
-from .token_counts import encoder
+from .token_counts import ENCODED_BYTES, encoder
 
 END_ID = 0
 GROUP_PIECES = 10_000
@@ -59,7 +59,7 @@ def cut_documents(
             sums.append([zlib.crc32(p.tobytes()) for p in parts])
         return sizes, sums
 
-    found = add_text_columns(docs, text, keep, "_lengths array<long>, _sums array<long>", cut)
+    found = add_text_columns(docs, text, keep, "_lengths array<long>, _sums array<long>", cut, ENCODED_BYTES)
     rows = found.select(*keep, F.posexplode(F.arrays_zip("_lengths", "_sums")).alias("piece", "_part"))
     return rows.select(
         *keep,

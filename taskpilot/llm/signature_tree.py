@@ -21,7 +21,7 @@ class SignatureTree:
         order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])) if len(sets[i]) else (0, 0))
         self.order, self.sets, self.percent = order, [sets[i] for i in order], percent
         self.size = np.array([len(s) for s in self.sets], np.int64)
-        width = 1 << max(9, min(16, int(8 * self.size.max(initial=1)).bit_length()))
+        width = 1 << max(9, min(14, int(8 * self.size.max(initial=1)).bit_length()))
         bits = np.zeros((len(sets), width), bool)
         for i, s in enumerate(self.sets):
             bits[i, (s % np.uint64(width)).astype(np.int64)] = True

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructField, StructType
 
 from .text_arrays import BLOCK_BYTES, TextBlock, text_blocks
 
+# Texts are of any length, so Arrow batches are limited by bytes, not by rows.
+BATCH_BYTES = 8 << 20
+
 
 def add_text_columns(
     docs: DataFrame,
@@ -31,6 +34,7 @@ def add_text_columns(
     gets these columns of the block's rows, as a list of Arrow arrays.
     """
     column = F.col(text) if isinstance(text, str) else text
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     inputs = list((reads or {}).values())
     own = 1 + len(inputs)
     # numbered, so that no two names clash

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from .text_arrays import LETTER, WHITE, TextBlock, hash_spans, row_sums
 from .text_columns import add_text_columns
 
-MAX_PIECES = 1_500_000
+MAX_PIECES = 1_000_000
+ENCODED_BYTES = 1 << 20  # texts encoded at a time
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 _MAYBE_WHITE = WHITE.copy()
@@ -114,4 +115,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, keep: dict[str, Column],
         places, first, _, pieces = encoder(tokenizer_path).encode(block)
         return np.diff(block.offsets), row_sums(first[places + 1] - first[places], pieces)
 
-    return add_text_columns(docs, text, keep, "n_bytes long, n_tokens long", counts)
+    return add_text_columns(docs, text, keep, "n_bytes long, n_tokens long", counts, ENCODED_BYTES)
