@@ -13,11 +13,6 @@ quantile is derived from the distinct values and their counts instead:
 
 The result gives, for each distinct value, how many values lie below it.
 Average ranks and exact interpolated quantiles follow from that.
-
-When a measured count shows at most ``SINGLE_TASK_DISTINCT`` distinct
-values, steps 2 and 3 collapse into one window per group: sorting that
-many rows in one task is cheaper than the extra stages of the bucketed
-plan.  Larger inputs always take the bucketed plan.
 """
 
 from __future__ import annotations
@@ -27,37 +22,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ordered buckets per group; the bucket totals table has at most this many
-# rows per group.
-RANK_BUCKETS = 64
+from ..session import materialize
 
 # Relative rank accuracy of the approximate bucket bounds (1 / accuracy).
 BOUND_ACCURACY = 10_000
 
-# Distinct values (over all groups) up to which one window per group is used.
-SINGLE_TASK_DISTINCT = 1_000_000
-
 
-def value_positions(df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = RANK_BUCKETS) -> DataFrame:
+def value_positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL values with their counts and positions.
 
     Returns ``(*groups, value, cnt, below, n)``: ``cnt`` rows hold the value,
     ``below`` rows of the group hold a smaller value and ``n`` rows of the
-    group hold any value.
+    group hold any value.  There are as many buckets as shuffle partitions.
     """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     g = list(groups)
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("cnt"))
-    if counts.count() <= SINGLE_TASK_DISTINCT:  # size check on the distinct values
-        by_group = Window.partitionBy(*g)
-        running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            *g,
-            value,
-            "cnt",
-            F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("below"),
-            F.sum("cnt").over(by_group).alias("n"),
-        )
+    # Stored, because the bounds, the buckets and their totals all read the counts.
+    counts = materialize(counts, "value-counts")
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(F.percentile_approx(value, fractions, BOUND_ACCURACY).alias("_bounds"))
     if g:
@@ -102,7 +85,10 @@ def average_rank(
         (F.col("below") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)).alias(rank_col),
         F.col("n").alias("_n"),
     )
-    out = df.join(ranks, [*g, value], "left")
+    # Rows without a value match nothing; the spread keeps them from meeting on one join key.
+    spread = F.when(F.col(value).isNull(), F.hash(df.columns[0])).otherwise(F.lit(0))
+    ranks = ranks.withColumn("_spread", F.lit(0))
+    out = df.withColumn("_spread", spread).join(ranks, [*g, value, "_spread"], "left").select(*df.columns, rank_col, "_n")
     if pct_col:
         out = out.withColumn(pct_col, F.col(rank_col) / F.col("_n"))
     return out.drop("_n")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.ranking import exact_quantiles
+from ..functions.ranking import average_rank, exact_quantiles
 from ..functions.text import shorten
 
 PORTFOLIO_COLUMNS = (
@@ -308,8 +308,8 @@ def dashboard_refresh(view: DataFrame, selection: Selection = Selection()) -> Da
 def dashboard_figures(d: Dashboard) -> DataFrame:
     """The dashboard's summary figures as one long table ``(figure, label, value)``.
 
-    KPI rows, red-reason counts and quadrant counts; each part is a small
-    aggregate of the filtered view.
+    KPI rows, red-reason counts and quadrant counts, then the selected tasks: with
+    their ROI index (``filtered_task``) and, for scored ones, their place by it (``ranked_task``).
     """
 
     def kpis(df: DataFrame, figure: str) -> DataFrame:
@@ -328,6 +328,11 @@ def dashboard_figures(d: Dashboard) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit("quadrant").alias("figure"), F.col("quadrant").alias("label"), F.col("n").cast("double").alias("value"))
     )
-    return kpis(d.business, "business_kpi").unionByName(kpis(d.workforce, "workforce_kpi")).unionByName(reasons).unionByName(
-        quadrants
-    )
+    task = F.col("task_id").cast("string").alias("label")
+    filtered = d.filtered.select(F.lit("filtered_task").alias("figure"), task, F.col("roi_index").alias("value"))
+    places = average_rank(d.ranked.select("task_id", (-F.col("roi_index")).alias("_by")).where("_by IS NOT NULL"), "_by", "value")
+    ranked = places.select(F.lit("ranked_task").alias("figure"), task, "value")
+    out = kpis(d.business, "business_kpi")
+    for part in (kpis(d.workforce, "workforce_kpi"), reasons, quadrants, filtered, ranked):
+        out = out.unionByName(part)
+    return out

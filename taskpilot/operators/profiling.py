@@ -140,7 +140,14 @@ def histogram(values: DataFrame) -> DataFrame:
     )
     n_bins = F.when(F.col("_mx") == F.col("_mn"), F.lit(1)).otherwise(F.col("_bins"))
     stats = stats.withColumns({"_n": n_bins, "_w": (F.col("_mx") - F.col("_mn")) / n_bins})
-    bin_of = F.least(F.floor((F.col("x") - F.col("_mn")) / F.col("_w")), F.col("_n") - F.lit(1))
+
+    def edge(b: Column) -> Column:
+        return F.col("_mn") + b * F.col("_w")
+
+    # Division can round to a neighbouring bin; the returned edges decide.
+    near = F.floor((F.col("x") - F.col("_mn")) / F.col("_w"))
+    near = near - (F.col("x") < edge(near)).cast("int") + (F.col("x") >= edge(near + F.lit(1))).cast("int")
+    bin_of = F.least(near, F.col("_n") - F.lit(1))
     bin_of = F.when(F.col("_w") == F.lit(0.0), F.lit(0)).otherwise(bin_of).cast("bigint")
     # The per-(measure, group) statistics are a few rows; they are broadcast.
     counts = (
@@ -155,8 +162,8 @@ def histogram(values: DataFrame) -> DataFrame:
         "measure",
         "group",
         F.col("bin").cast("bigint").alias("bin"),
-        (F.col("_mn") + F.col("bin") * F.col("_w")).alias("lo"),
-        (F.col("_mn") + (F.col("bin") + F.lit(1)) * F.col("_w")).alias("hi"),
+        edge(F.col("bin")).alias("lo"),
+        edge(F.col("bin") + F.lit(1)).alias("hi"),
     )
     return (
         edges.join(counts, ["measure", "group", "bin"], "left")

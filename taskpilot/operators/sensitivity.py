@@ -179,12 +179,12 @@ def top_k_overlap(top: DataFrame, pairs: DataFrame, k: int = S.SCHEME_TOP_K) ->
 
 def paired_scores(scores: DataFrame, pairs: DataFrame, group: str = "scheme", score: str = "score") -> DataFrame:
     """``(scheme_a, scheme_b, task_id, x, y)``: each task's scores under both schemes of a pair."""
-    a = scores.select(F.col(group).alias("scheme_a"), "task_id", F.col(score).alias("x"))
-    b = scores.select(F.col(group).alias("scheme_b"), "task_id", F.col(score).alias("y"))
-    return (
-        a.join(F.broadcast(pairs.select("scheme_a", "scheme_b")), "scheme_a")
-        .join(b, ["scheme_b", "task_id"])
-        .select("scheme_a", "scheme_b", "task_id", "x", "y")
+    entry = F.struct(F.col(group).alias("key"), F.col(score).alias("value"))
+    by_task = scores.groupBy("task_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_scores"))
+    # A few pairs of schemes, each read from the task's own scores.
+    paired = by_task.crossJoin(F.broadcast(pairs.select("scheme_a", "scheme_b")))
+    return paired.select(
+        "scheme_a", "scheme_b", "task_id", F.col("_scores")[F.col("scheme_a")].alias("x"), F.col("_scores")[F.col("scheme_b")].alias("y")
     )
 
 
@@ -305,7 +305,8 @@ def model_scores(roi: DataFrame, models=S.ADDITIVE_MODELS) -> DataFrame:
 def model_form_sensitivity(roi: DataFrame, models=S.ADDITIVE_MODELS) -> DataFrame:
     """Spearman matrix of the base index and the additive models, as ordered pairs.
 
-    Each unordered pair is computed once and mirrored; the diagonal is 1.
+    Each unordered pair is computed once and mirrored; the diagonal is 1.  Without
+    complete tasks the other pairs are there with a NULL.
     """
     spark = roi.sparkSession
     names = [BASE_MODEL, *[m for m, _ in models]]
@@ -315,14 +316,13 @@ def model_form_sensitivity(roi: DataFrame, models=S.ADDITIVE_MODELS) -> DataFram
         F.col("scheme_a").alias("model_a"), F.col("scheme_b").alias("model_b"), "rho"
     )
     mirrored = rho.select(F.col("model_b").alias("model_a"), F.col("model_a").alias("model_b"), "rho")
-    diag = spark.createDataFrame([(m, m, 1.0) for m in names], "model_a string, model_b string, rho double")
-    pos = spark.createDataFrame([(m, i) for i, m in enumerate(names)], "model string, _pos int")
-    out = rho.unionByName(mirrored).unionByName(diag)
+    every = [(a, b, i, j) for i, a in enumerate(names) for j, b in enumerate(names)]
+    every = spark.createDataFrame(every, "model_a string, model_b string, _pa int, _pb int")
+    same = F.when(F.col("_pa") == F.col("_pb"), F.lit(1.0))
     return (
-        out.join(F.broadcast(pos.withColumnsRenamed({"model": "model_a", "_pos": "_pa"})), "model_a")
-        .join(F.broadcast(pos.withColumnsRenamed({"model": "model_b", "_pos": "_pb"})), "model_b")
+        every.join(rho.unionByName(mirrored), ["model_a", "model_b"], "left")
         .orderBy("_pa", "_pb")
-        .select("model_a", "model_b", "rho")
+        .select("model_a", "model_b", F.coalesce(same, F.col("rho")).alias("rho"))
     )
 
 

@@ -73,11 +73,13 @@ def build_master_tables(spark: SparkSession, folder: str, out_root: str) -> Mast
     return MasterOutputs(tm_path, wl_path, csv_path)
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """A stored task master: Parquet as is, or a CSV export cast by name to the master schema."""
-    if "task_master_csv" in path:
+def read_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stored task master (``fmt``: parquet or csv), cast by name to the master schema."""
+    if fmt == "csv":
         return csv_io.read_stage_csv(spark, path, schemas.TASK_MASTER)
-    return spark.read.parquet(path)
+    df, declared = spark.read.parquet(path), schemas.struct(schemas.TASK_MASTER)
+    require_columns(df, S.ROI_REQUIRED_COLUMNS, "task master")
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields if f.name in df.columns])
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..operators import cleaning, cohort, friction, portfolio, profiling, roi, rules, sensitivity
-from ..session import new_output_dir
+from ..session import materialize, new_output_dir
 from ..sources import csv as csv_io
 from . import jobs
 from .workbench import Workbench
@@ -255,9 +255,10 @@ def portfolio_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portfolio_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Dashboard figures (KPIs, red reasons, quadrant counts) for tasks flagged red or green."""
-    selection = portfolio.Selection(risks=("red", "green"))
-    return portfolio.dashboard_figures(portfolio.dashboard_refresh(_view(_wb(spark, folder)), selection))
+    """Every dashboard figure, and the selected tasks with their places, for tasks paid up to 150,000 a year."""
+    selection = portfolio.Selection(wage_range=(0.0, 150_000.0))
+    view = materialize(_view(_wb(spark, folder)), "portfolio-view")
+    return portfolio.dashboard_figures(portfolio.dashboard_refresh(view, selection))
 
 
 def ranked_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +421,7 @@ def build_sensitivity_outputs(spark: SparkSession, folder: str) -> DataFrame:
 def csv_processed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The task master read back from its stored CSV export with declared types."""
     prepared = jobs.build_master_tables(spark, folder, _jobs_root(spark))
-    return jobs.read_master(spark, prepared.task_master_csv)
+    return jobs.read_master(spark, prepared.task_master_csv, "csv")
 
 
 def csv_sink_bom(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,15 +78,20 @@ class Workbench:
 
     @cached_property
     def cohort_titles(self) -> DataFrame:
-        return cohort.cohort_titles(self.cohort_tasks)
+        """The cohort's few titles, stored so that joins with them are planned by their true size."""
+        return self._store(cohort.cohort_titles(self.cohort_tasks), "cohort_titles")
 
     @cached_property
     def cohort_expert(self) -> DataFrame:
-        return cohort.in_cohort(self.clean_expert, self.cohort_titles)
+        """Cleaned ratings of the cohort, filtered before they are deduplicated and stored."""
+        rows = cohort.in_cohort(cleaning.clean_expert_ratings(self.raw.expert_ratings), self.cohort_titles)
+        return self._store(rows, "cohort_expert_ratings")
 
     @cached_property
     def cohort_worker(self) -> DataFrame:
-        return cohort.in_cohort(self.clean_worker, self.cohort_titles)
+        """Cleaned answers of the cohort, filtered before they are deduplicated and stored."""
+        rows = cohort.in_cohort(cleaning.clean_worker_responses(self.raw.worker_desires), self.cohort_titles)
+        return self._store(rows, "cohort_worker_responses")
 
     @cached_property
     def expert_rollup(self) -> DataFrame:

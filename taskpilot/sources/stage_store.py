@@ -24,7 +24,8 @@ def _fs(spark: SparkSession, path: str):
 
 def new_version_path(root: str, name: str) -> str:
     """A fresh version folder for table ``name`` under ``root`` (not yet created)."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    now = time.time_ns()
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}.{now % 10**9:09d}"
     return f"{root.rstrip('/')}/{name}/v={stamp}-{uuid.uuid4().hex[:12]}"
 
 

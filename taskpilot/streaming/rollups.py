@@ -21,6 +21,7 @@ replacing the rows of the tasks a batch touched (an upsert by
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,7 +106,8 @@ def _latest(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def _write_batch_version(df: DataFrame, root: str, name: str, batch_id: int) -> str:
-    path = f"{root.rstrip('/')}/{name}/{_batch_version(batch_id)}"
+    # Each attempt has its own folder; one that died while writing is never complete and never read.
+    path = f"{root.rstrip('/')}/{name}/{_batch_version(batch_id)}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
