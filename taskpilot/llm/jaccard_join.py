@@ -29,7 +29,7 @@ from .text_columns import add_text_columns
 
 REGION_KEYS = 48
 SIZE_STEP = 1.25
-BLOCK_SETS = 512
+BLOCK_SETS = 4096
 BROADCAST_ROWS = 2_000_000  # of 8 bytes each; more are joined by a shuffle
 
 
