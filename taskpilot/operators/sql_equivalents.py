@@ -574,11 +574,10 @@ HISTOGRAM_SQL = (
     + f""", hv AS (SELECT * FROM ({_HIST_VALUES}) WHERE x IS NOT NULL AND NOT isnan(x)),
 hs AS (SELECT measure, "group", min(x) AS mn, max(x) AS mx, max(bins) AS bins FROM hv GROUP BY measure, "group"),
 hn AS (SELECT *, CASE WHEN mx = mn THEN 1 ELSE bins END AS n, (mx - mn) / (CASE WHEN mx = mn THEN 1 ELSE bins END) AS w FROM hs),
-hb AS (SELECT measure, "group", CAST(CASE WHEN w = 0 THEN 0 ELSE least(floor((x - mn) / w), n - 1) END AS BIGINT) AS bin
-       FROM hv JOIN hn USING (measure, "group")),
-hc AS (SELECT measure, "group", bin, count(*) AS c FROM hb GROUP BY ALL),
-he AS (SELECT measure, "group", CAST(b AS BIGINT) AS bin, mn + b * w AS lo, mn + (b + 1) * w AS hi
-       FROM hn, range(0, n) t(b))
+he AS (SELECT measure, "group", CAST(b AS BIGINT) AS bin, mn + b * w AS lo, mn + (b + 1) * w AS hi, n
+       FROM hn, range(0, n) t(b)),
+hc AS (SELECT measure, "group", bin, count(*) AS c FROM hv JOIN he USING (measure, "group")
+       WHERE x >= lo AND (x < hi OR bin = n - 1) GROUP BY ALL)
 SELECT measure, "group", bin, lo, hi, CAST(coalesce(c, 0) AS BIGINT) AS count
 FROM he LEFT JOIN hc USING (measure, "group", bin)"""
 )
