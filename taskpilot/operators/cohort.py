@@ -11,8 +11,15 @@ from .. import settings as S
 from ..functions.text import strip_ws
 
 
-def cohort_tasks(clean_tasks: DataFrame, codes: Sequence[str] = S.IT_SOC_CODES) -> DataFrame:
-    """Cleaned tasks whose (trimmed) occupation code is one of ``codes``, compared exactly."""
+def cohort_tasks(
+    clean_tasks: DataFrame, codes: Sequence[str] = S.IT_SOC_CODES, titles: Sequence[str] = S.IT_OCCUPATION_TITLES
+) -> DataFrame:
+    """Cleaned tasks whose (trimmed) occupation code is one of ``codes``, compared exactly.
+
+    Codes are more reliable than titles; a table without ``soc_code`` is filtered by ``titles``.
+    """
+    if "soc_code" not in clean_tasks.columns:
+        return clean_tasks.where(F.col("occupation").isin(list(titles)))
     return clean_tasks.where(F.col("soc_code").isin(list(codes)))
 
 

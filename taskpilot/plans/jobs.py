@@ -1,11 +1,10 @@
 """The four batch jobs: preparation, ROI scoring, friction scoring and sensitivity.
 
 Each job reads its inputs with declared types, fails before writing when a
-required column is missing, writes its outputs as new versions in the
-stage store (see ``sources.stage_store``) and returns the stored main
-table.  Later jobs read the stored tables, so every job starts from a
-short plan over materialised inputs, and a rerun replaces the outputs
-for all later readers at once.
+required column is missing, writes its tables as one output set (see
+``sources.stage_store``) and returns their paths.  Later jobs read the
+stored tables, so every job starts from a short plan over materialised
+inputs, and a rerun replaces all tables of a job at once.
 """
 
 from __future__ import annotations
@@ -41,16 +40,14 @@ def build_master_tables(spark: SparkSession, folder: str, out_root: str) -> Mast
     table.  Mismatches change no row.
     """
     raw = read_raw_tables(spark, folder)  # raises on a missing column, before any write
-    tasks = cleaning.clean_tasks(raw.task_statements)
-    # The cleaned rating tables feed the rollups and the answer-level table;
-    # each is stored once so the dedup shuffle runs once and later stages
-    # start from stored files.
-    expert = spark.read.parquet(
-        stage_store.write_version(cleaning.clean_expert_ratings(raw.expert_ratings), out_root, "clean_expert_ratings")
-    )
-    worker = spark.read.parquet(
-        stage_store.write_version(cleaning.clean_worker_responses(raw.worker_desires), out_root, "clean_worker_responses")
-    )
+    out = stage_store.OutputSet(spark, out_root, "master_tables")
+    cohort_tasks = cohort.cohort_tasks(cleaning.clean_tasks(raw.task_statements))
+    # Stored, so that joins with the few titles are planned by their true size.
+    titles = out.store(cohort.cohort_titles(cohort_tasks), "cohort_titles")
+    # Ratings are filtered to the cohort before they are deduplicated.  The answers are
+    # stored, as both the rollup and the answer table start from them.
+    cohort_expert = cohort.in_cohort(cleaning.clean_expert_ratings(raw.expert_ratings), titles)
+    cohort_worker = out.store(cohort.in_cohort(cleaning.clean_worker_responses(raw.worker_desires), titles), "cohort_answers")
     profiles = cleaning.clean_worker_profiles(raw.worker_metadata)
 
     # Titles are compared after trimming, so the raw tables give the same pairs.
@@ -60,17 +57,11 @@ def build_master_tables(spark: SparkSession, folder: str, out_root: str) -> Mast
     for row in mismatches.collect():  # at most one row per rating table
         log.warning("%s: %d task title mismatches", row["source"], row["n"])
 
-    cohort_tasks = cohort.cohort_tasks(tasks)
-    titles = cohort.cohort_titles(cohort_tasks)
-    cohort_expert = cohort.in_cohort(expert, titles)
-    cohort_worker = cohort.in_cohort(worker, titles)
     tm = master.task_master(cohort_tasks, rollups.expert_rollup(cohort_expert), rollups.worker_rollup(cohort_worker))
-    tm_path = stage_store.write_version(tm, out_root, "task_master")
-    stored = spark.read.parquet(tm_path)
-    csv_path = stage_store.new_version_path(out_root, "task_master_csv")
-    csv_io.write_csv_bom(stored, csv_path)
-    wl_path = stage_store.write_version(master.worker_level(cohort_worker, profiles), out_root, "worker_level")
-    return MasterOutputs(tm_path, wl_path, csv_path)
+    csv_io.write_csv_bom(out.store(tm, "task_master"), out.path("task_master_csv"))
+    out.store(master.worker_level(cohort_worker, profiles), "worker_level")
+    out.publish()
+    return MasterOutputs(out.path("task_master"), out.path("worker_level"), out.path("task_master_csv"))
 
 
 def read_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -96,13 +87,13 @@ def build_roi_outputs(spark: SparkSession, master_path: str, out_root: str) -> R
     """
     tm = read_master(spark, master_path)
     require_columns(tm, S.ROI_REQUIRED_COLUMNS, "task master")
-    path = stage_store.write_version(roi.roi_table(tm), out_root, "roi_table")
-    stored = spark.read.parquet(path)
-    csv_path = stage_store.new_version_path(out_root, "roi_table_csv")
-    csv_io.write_csv_fixed_precision(stored, csv_path)
+    out = stage_store.OutputSet(spark, out_root, "roi_outputs")
+    stored = out.store(roi.roi_table(tm), "roi_table")
+    csv_io.write_csv_fixed_precision(stored, out.path("roi_table_csv"))
+    out.publish()
     counts = stored.agg(F.count_if("is_complete").alias("c"), F.count_if(~F.col("is_complete")).alias("i")).first()
     log.info("ROI table: %d complete tasks, %d incomplete", counts["c"], counts["i"])
-    return RoiOutputs(path, csv_path)
+    return RoiOutputs(out.path("roi_table"), out.path("roi_table_csv"))
 
 
 @dataclass(frozen=True)
@@ -118,19 +109,18 @@ def build_friction_outputs(
 ) -> FrictionOutputs:
     """Score scoreable tasks, break scores down by worker groups, write both tables."""
     tm = read_master(spark, master_path)
-    path = stage_store.write_version(friction.friction_table(tm), out_root, "friction_table")
-    table = spark.read.parquet(path)
-    groups = friction.friction_by_group(table, spark.read.parquet(worker_level_path))
-    group_path = stage_store.write_version(groups, out_root, "friction_by_group")
-    table_csv = stage_store.new_version_path(out_root, "friction_table_csv")
-    csv_io.write_csv_bom(table, table_csv)
-    group_csv = stage_store.new_version_path(out_root, "friction_by_group_csv")
-    csv_io.write_csv_bom(spark.read.parquet(group_path), group_csv)
+    out = stage_store.OutputSet(spark, out_root, "friction_outputs")
+    table = out.store(friction.friction_table(tm), "friction_table")
+    groups = out.store(friction.friction_by_group(table, spark.read.parquet(worker_level_path)), "friction_by_group")
+    csv_io.write_csv_bom(table, out.path("friction_table_csv"))
+    csv_io.write_csv_bom(groups, out.path("friction_by_group_csv"))
+    out.publish()
     counts = tm.agg(
         F.count_if(~(F.col("has_expert_rating") & F.col("has_worker_rating"))).alias("u")
     ).crossJoin(table.agg(F.count_if(F.col("risk_flag") == "red").alias("r"))).first()
     log.info("friction: %d unscoreable tasks, %d red tasks", counts["u"], counts["r"])
-    return FrictionOutputs(path, group_path, table_csv, group_csv)
+    names = ("friction_table", "friction_by_group", "friction_table_csv", "friction_by_group_csv")
+    return FrictionOutputs(*[out.path(n) for n in names])
 
 
 @dataclass(frozen=True)
@@ -144,18 +134,12 @@ class SensitivityOutputs:
 def build_sensitivity_outputs(spark: SparkSession, master_path: str, out_root: str) -> SensitivityOutputs:
     """Fit PCA weights, rescore under every scheme, compare rankings, write the four tables."""
     tm = read_master(spark, master_path)
-    components = spark.read.parquet(
-        stage_store.write_version(friction.friction_scores(tm), out_root, "friction_components")
-    )
-    schemes_path = stage_store.write_version(sensitivity.weight_schemes(components), out_root, "weight_schemes")
-    schemes = spark.read.parquet(schemes_path)
-    scores_path = stage_store.write_version(
-        sensitivity.scheme_scores(components, schemes, keep=["occupation"]), out_root, "scheme_scores"
-    )
-    scores = spark.read.parquet(scores_path)
-    top_path = stage_store.write_version(sensitivity.top_k_per_scheme(scores), out_root, "top_k_per_scheme")
-    top = spark.read.parquet(top_path)
+    out = stage_store.OutputSet(spark, out_root, "sensitivity_outputs")
+    components = out.store(friction.friction_scores(tm), "friction_components")
+    schemes = out.store(sensitivity.weight_schemes(components), "weight_schemes")
+    scores = out.store(sensitivity.scheme_scores(components, schemes, keep=["occupation"]), "scheme_scores")
+    top = out.store(sensitivity.top_k_per_scheme(scores), "top_k_per_scheme")
     names = [*[n for n, _ in S.FRICTION_SCHEMES], sensitivity.PCA_SCHEME]
-    agreement = sensitivity.scheme_agreement(scores, top, sensitivity.scheme_pairs(spark, names))
-    agree_path = stage_store.write_version(agreement, out_root, "scheme_agreement")
-    return SensitivityOutputs(schemes_path, scores_path, top_path, agree_path)
+    out.store(sensitivity.scheme_agreement(scores, top, sensitivity.scheme_pairs(spark, names)), "scheme_agreement")
+    out.publish()
+    return SensitivityOutputs(*[out.path(n) for n in ("weight_schemes", "scheme_scores", "top_k_per_scheme", "scheme_agreement")])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..operators import cleaning, cohort, friction, portfolio, profiling, roi, rules, sensitivity
-from ..session import materialize, new_output_dir
+from ..session import checkpoint_root, materialize, new_output_dir
 from ..sources import csv as csv_io
+from ..sources.stage_store import OutputSet
 from . import jobs
 from .workbench import Workbench
 
@@ -425,14 +426,18 @@ def csv_processed_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_sink_bom(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the friction table as headered CSV with a byte-order mark; return what was written."""
+    """Write the friction table as headered CSV with a byte-order mark, in place of earlier exports; return what was written."""
     table = _wb(spark, folder).friction_table
-    path = csv_io.write_csv_bom(table, new_output_dir(spark, "friction_table_csv"))
+    out = OutputSet(spark, f"{checkpoint_root(spark)}/exports", "friction_table")
+    path = csv_io.write_csv_bom(table, out.path("csv"))
+    out.publish()
     return csv_io.read_csv_typed(spark, path, table.schema).select("task_id", "friction_score", "risk_flag", "main_reason")
 
 
 def csv_sink_fixed_precision(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ROI table as CSV with six-decimal floats; return the written text."""
+    """Write the ROI table as CSV with six-decimal floats, in place of earlier exports; return the written text."""
     table = _wb(spark, folder).roi_table
-    path = csv_io.write_csv_fixed_precision(table, new_output_dir(spark, "roi_table_csv"))
+    out = OutputSet(spark, f"{checkpoint_root(spark)}/exports", "roi_table")
+    path = csv_io.write_csv_fixed_precision(table, out.path("csv"))
+    out.publish()
     return csv_io.read_csv_text(spark, path, table.columns).select("task_id", "roi_index", "market_scale", "strategy_zone")

@@ -29,6 +29,28 @@ IT_SOC_CODES = (
     "15-1299.09",
 )
 
+# The titles of these 18 occupations, for tables that have no occupation code.
+IT_OCCUPATION_TITLES = (
+    "Computer and Information Systems Managers",
+    "Computer Systems Analysts",
+    "Information Security Analysts",
+    "Computer and Information Research Scientists",
+    "Computer Network Support Specialists",
+    "Computer User Support Specialists",
+    "Computer Network Architects",
+    "Database Administrators",
+    "Database Architects",
+    "Data Warehousing Specialists",
+    "Network and Computer Systems Administrators",
+    "Computer Programmers",
+    "Software Quality Assurance Analysts and Testers",
+    "Web Developers",
+    "Web Administrators",
+    "Geographic Information Systems Technologists and Technicians",
+    "Computer Systems Engineers/Architects",
+    "Information Technology Project Managers",
+)
+
 # Rating columns of the expert table, in export order.
 EXPERT_RATINGS = ("capacity", "physical", "uncertainty", "expertise", "communication", "human_agency")
 

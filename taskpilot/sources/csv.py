@@ -58,7 +58,8 @@ def cast_to_stage(df: DataFrame, ddl: str) -> DataFrame:
 
     Integer columns also accept decimal text such as ``3.0``; an empty field
     is NULL, while a quoted empty string stays an empty string.  Missing
-    columns fail at once; extra columns are dropped.
+    columns fail at once, and so does the job at a value that its type can't
+    hold; extra columns are dropped.
     """
     target = schemas.struct(ddl)
     missing = [f.name for f in target.fields if f.name not in df.columns]
@@ -68,12 +69,15 @@ def cast_to_stage(df: DataFrame, ddl: str) -> DataFrame:
     for f in target.fields:
         t = f.dataType.simpleString()
         c = F.col(f.name) if t == "string" else F.when(F.col(f.name) != F.lit(""), F.col(f.name))
-        if t in ("bigint", "int", "smallint"):
-            v = F.coalesce(c.try_cast(t), c.try_cast("decimal(38,9)").try_cast(t))
-        elif t == "string":
+        if t == "string":
             v = c
         else:
             v = c.try_cast(t)
+            if t in ("bigint", "int", "smallint"):
+                number = c.try_cast("decimal(38,9)")
+                v = F.coalesce(v, F.when(number == F.floor(number), number.try_cast(t)))
+            unreadable = F.concat(F.lit(f"column {f.name} can't be read as {t}: "), c)
+            v = F.when(v.isNull() & c.isNotNull(), F.raise_error(unreadable).cast(t)).otherwise(v)
         cols.append(v.alias(f.name))
     return df.select(cols)
 

@@ -3,25 +3,22 @@
 Rating rows arrive as a stream (files landing in a folder).  Each stream
 
 1. cleans the rows with the batch cleaners,
-2. drops repeated submissions with Spark's stateful ``dropDuplicates`` on
+2. keeps rows of cohort occupations (a stream-static semi-join),
+3. drops repeated submissions with Spark's stateful ``dropDuplicates`` on
    the submission key.  There is no watermark, because a copy may arrive
    months after the original; the key state lives in the checkpoint (use
-   the RocksDB state store provider for large key sets),
-3. keeps rows of cohort occupations (a stream-static semi-join), and
-4. in ``foreachBatch``, adds the batch's per-task partial sums and counts
-   to a stored state table with one row per task.
+   the RocksDB state store provider for large key sets), and
+4. in ``foreachBatch``, appends the batch's per-task partial sums and
+   counts to a stored log (see ``sources.batch_log``).
 
 Means are derived from the stored sums, so late rows are simply added.
-Every state version is named after its micro-batch id: a batch that
-re-runs after a failure finds its own version and skips the merge, so a
-restart never counts a row twice.  The task master is refreshed by
-replacing the rows of the tasks a batch touched (an upsert by
-``task_id``), written as a new version of the stored master.
+A batch that re-runs after a failure finds what it has stored and does
+not add it again.  The task master is kept the same way: a batch appends
+new rows for the tasks it touched, and the newest row of a task counts.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +27,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from .. import settings as S
 from ..operators import cleaning, cohort, master
-from ..sources import stage_store
+from ..sources.batch_log import BATCH, BatchLog
 
 EXPERT_KEY = ("task_id", "user_id", "received_at")
 WORKER_KEY = ("response_id", "user_id")
@@ -55,19 +52,16 @@ def partial_sums(rows: DataFrame, ratings, flags=()) -> DataFrame:
     return rows.groupBy("task_id").agg(*[agg.alias(name) for name, agg in _sum_columns(ratings, flags)])
 
 
-def add_partials(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """State plus a batch of partials, task by task (full outer join, missing side counts 0)."""
-    if state is None:
-        return batch
-    value_cols = [c for c in batch.columns if c != "task_id"]
-    joined = state.alias("a").join(batch.alias("b"), "task_id", "full_outer")
-    return joined.select(
-        "task_id",
-        *[
-            (F.coalesce(F.col(f"a.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-            for c in value_cols
-        ],
-    )
+def fold_sums(partials: DataFrame) -> DataFrame:
+    """One row per task: the partial sums of all batches, added up."""
+    names = [c for c in partials.columns if c not in ("task_id", BATCH)]
+    return partials.groupBy("task_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """One row per task: that of the latest batch."""
+    names = [c for c in rows.columns if c != BATCH]
+    return rows.groupBy("task_id").agg(F.max_by(F.struct(*names), BATCH).alias("_row")).select("_row.*")
 
 
 def rollup_from_sums(state: DataFrame, ratings, flags, prefix: str, count_name: str) -> DataFrame:
@@ -91,45 +85,18 @@ def worker_rollup_from_sums(state: DataFrame) -> DataFrame:
     return rollup_from_sums(state, S.WORKER_RATINGS, S.REASON_FLAGS, "worker", "n_workers")
 
 
-# versioned state keyed by micro-batch -------------------------------------------------
-
-
-def _batch_version(batch_id: int) -> str:
-    return f"v=batch-{batch_id:012d}"
-
-
-def _latest(spark: SparkSession, root: str, name: str) -> str | None:
-    try:
-        return stage_store.latest_version(spark, root, name)
-    except FileNotFoundError:
-        return None
+def sums_log(spark: SparkSession, root: str, name: str) -> BatchLog:
+    return BatchLog(spark, f"{root.rstrip('/')}/{name}", fold_sums)
 
 
-def _write_batch_version(df: DataFrame, root: str, name: str, batch_id: int) -> str:
-    # Each attempt has its own folder; one that died while writing is never complete and never read.
-    path = f"{root.rstrip('/')}/{name}/{_batch_version(batch_id)}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def _already_applied(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    latest = _latest(spark, root, name)
-    return latest is not None and latest.rsplit("/", 1)[-1] >= _batch_version(batch_id)
-
-
-def merge_state(spark: SparkSession, root: str, name: str, batch_id: int, partials: DataFrame) -> DataFrame:
-    """Add ``partials`` to the stored state ``name`` once per micro-batch; return the new state."""
-    if not _already_applied(spark, root, name, batch_id):
-        latest = _latest(spark, root, name)
-        state = spark.read.parquet(latest) if latest else None
-        _write_batch_version(add_partials(state, partials), root, name, batch_id)
-    return spark.read.parquet(_latest(spark, root, name))
+def master_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root.rstrip('/')}/task_master", newest_rows)
 
 
 # streams ---------------------------------------------------------------------------
 
 
-def read_rating_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_rating_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A folder of raw rating Parquet files as a stream with the declared raw schema."""
     return (
         spark.readStream.schema(schemas.struct(schemas.RAW_TABLES[table]))
@@ -141,13 +108,13 @@ def read_rating_stream(spark: SparkSession, path: str, table: str, max_files_per
 def clean_worker_stream(answers: DataFrame, titles: DataFrame) -> DataFrame:
     """Cleaned cohort worker answers, each submission kept once across all batches."""
     clean = cleaning.clean_worker_responses(answers, dedup=False)
-    return cohort.in_cohort(clean.dropDuplicates(list(WORKER_KEY)), titles)
+    return cohort.in_cohort(clean, titles).dropDuplicates(list(WORKER_KEY))
 
 
 def clean_expert_stream(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """Cleaned cohort expert ratings, each rating kept once across all batches."""
     clean = cleaning.clean_expert_ratings(ratings, dedup=False)
-    return cohort.in_cohort(clean.dropDuplicates(list(EXPERT_KEY)), titles)
+    return cohort.in_cohort(clean, titles).dropDuplicates(list(EXPERT_KEY))
 
 
 @dataclass(frozen=True)
@@ -168,7 +135,8 @@ def run_worker_rollup_stream(
     rows = clean_worker_stream(answers, titles)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_state(batch.sparkSession, paths.state_root, "worker_sums", batch_id, partial_sums(batch, S.WORKER_RATINGS, S.REASON_FLAGS))
+        sums = partial_sums(batch, S.WORKER_RATINGS, S.REASON_FLAGS)
+        sums_log(batch.sparkSession, paths.state_root, "worker_sums").append(batch_id, sums)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -177,7 +145,7 @@ def run_worker_rollup_stream(
 
 def stored_worker_rollup(spark: SparkSession, state_root: str) -> DataFrame:
     """The current worker rollup from the stored partial sums."""
-    return worker_rollup_from_sums(spark.read.parquet(stage_store.latest_version(spark, state_root, "worker_sums")))
+    return worker_rollup_from_sums(sums_log(spark, state_root, "worker_sums").read())
 
 
 def run_master_refresh_stream(
@@ -191,10 +159,8 @@ def run_master_refresh_stream(
     """Start one stream that keeps the stored task master current; returns the ``StreamingQuery``.
 
     Expert and worker rows share one query (tagged by kind), so a single
-    writer upserts the master.  Each micro-batch adds its partial sums to
-    the per-kind state, recomputes the master rows of the tasks it touched
-    and replaces exactly those rows (by ``task_id``) in a new master
-    version.
+    writer keeps the master.  Each micro-batch appends its partial sums per
+    kind, then new master rows of exactly the tasks it touched.
     """
     cohort_tasks = cohort.cohort_tasks(clean_tasks)
     titles = cohort.cohort_titles(cohort_tasks)
@@ -217,12 +183,11 @@ def run_master_refresh_stream(
         try:
             ex = batch.where(F.col("kind") == "expert").select("task_id", "e.*")
             wk = batch.where(F.col("kind") == "worker").select("task_id", "w.*")
-            e_state = merge_state(sp, paths.state_root, "expert_sums", batch_id, partial_sums(ex, S.EXPERT_RATINGS))
-            w_state = merge_state(
-                sp, paths.state_root, "worker_sums", batch_id, partial_sums(wk, S.WORKER_RATINGS, S.REASON_FLAGS)
-            )
-            touched = batch.select("task_id").distinct()
-            upsert_master(sp, paths.state_root, batch_id, cohort_tasks, e_state, w_state, touched)
+            e_log = sums_log(sp, paths.state_root, "expert_sums")
+            w_log = sums_log(sp, paths.state_root, "worker_sums")
+            e_log.append(batch_id, partial_sums(ex, S.EXPERT_RATINGS))
+            w_log.append(batch_id, partial_sums(wk, S.WORKER_RATINGS, S.REASON_FLAGS))
+            refresh_master(master_log(sp, paths.state_root), batch_id, cohort_tasks, e_log, w_log, batch.select("task_id").distinct())
         finally:
             batch.unpersist()
 
@@ -231,37 +196,23 @@ def run_master_refresh_stream(
     return writer.start()
 
 
-def upsert_master(
-    spark: SparkSession,
-    root: str,
-    batch_id: int,
-    cohort_tasks: DataFrame,
-    expert_state: DataFrame,
-    worker_state: DataFrame,
-    touched: DataFrame,
+def refresh_master(
+    log: BatchLog, batch_id: int, cohort_tasks: DataFrame, expert: BatchLog, worker: BatchLog, touched: DataFrame
 ) -> None:
-    """Replace the master rows of ``touched`` tasks with recomputed rows, as a new master version.
+    """Append the master rows of ``touched`` tasks, computed from all sums so far.
 
-    The first version holds every cohort task (tasks without ratings get
-    NULL rollups); later versions rewrite only the rows of touched tasks
-    and copy the others unchanged.
+    The first batch appends a row for every cohort task (tasks without
+    ratings get NULL rollups).
     """
-    if _already_applied(spark, root, "task_master", batch_id):
+    if log.has_batch(batch_id):
         return
-    latest = _latest(spark, root, "task_master")
-
-    def rows_for(tasks: DataFrame) -> DataFrame:
-        return master.task_master(tasks, expert_rollup_from_sums(expert_state), worker_rollup_from_sums(worker_state))
-
-    if latest is None:
-        fresh = rows_for(cohort_tasks)
-    else:
-        old = spark.read.parquet(latest)
-        changed = rows_for(cohort_tasks.join(touched, "task_id", "left_semi"))
-        fresh = old.join(touched, "task_id", "left_anti").unionByName(changed)
-    _write_batch_version(fresh, root, "task_master", batch_id)
+    tasks, expert_sums, worker_sums = cohort_tasks, expert.rows(), worker.rows()
+    if not log.is_empty():
+        tasks, expert_sums, worker_sums = (t.join(touched, "task_id", "left_semi") for t in (tasks, expert_sums, worker_sums))
+    rollups = expert_rollup_from_sums(fold_sums(expert_sums)), worker_rollup_from_sums(fold_sums(worker_sums))
+    log.append(batch_id, master.task_master(tasks, *rollups))
 
 
 def stored_master(spark: SparkSession, state_root: str) -> DataFrame:
     """The current stored task master."""
-    return spark.read.parquet(stage_store.latest_version(spark, state_root, "task_master"))
+    return master_log(spark, state_root).read()

@@ -54,6 +54,10 @@ def test_worker_rollup_stream_survives_restart(spark, tasks, tmp_path):
 
     run()
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(src / "b"))
+    # What an attempt at the next batch leaves when it dies while writing.
+    dead = tmp_path / "state" / "worker_sums" / "epoch-000000000000" / "batch-000000000001-dead"
+    dead.mkdir()
+    (dead / "part-00000.parquet").write_bytes(b"PAR1 made up: half a file")
     run()  # restart on the same checkpoint: only the new file is read
     run()  # a run with nothing new changes nothing
 
@@ -72,7 +76,7 @@ def test_worker_rollup_stream_survives_restart(spark, tasks, tmp_path):
 def test_partial_sums_add_up(spark):
     a = spark.createDataFrame([(1, 2.0, 1), (2, None, 1)], "task_id long, s_x double, n long")
     b = spark.createDataFrame([(1, 3.0, 2), (3, 1.0, 1)], "task_id long, s_x double, n long")
-    got = {r.task_id: (r.s_x, r.n) for r in st.add_partials(a, b).collect()}
+    got = {r.task_id: (r.s_x, r.n) for r in st.fold_sums(a.unionByName(b)).collect()}
     assert got == {1: (5.0, 3), 2: (0.0, 1), 3: (1.0, 1)}
     assert set(S.REASON_FLAGS) <= {c[len("share_"):] for c in st.worker_rollup_from_sums(
         st.partial_sums(spark.createDataFrame([answer(1, "u", "R", 0, 1.0)], schemas.struct(schemas.WORKER_DESIRES)),
