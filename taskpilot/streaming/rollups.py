@@ -4,10 +4,9 @@ Rating rows arrive as a stream (files landing in a folder).  Each stream
 
 1. cleans the rows with the batch cleaners,
 2. keeps rows of cohort occupations (a stream-static semi-join),
-3. drops repeated submissions with Spark's stateful ``dropDuplicates`` on
-   the submission key.  There is no watermark, because a copy may arrive
-   months after the original; the key state lives in the checkpoint (use
-   the RocksDB state store provider for large key sets), and
+3. drops repeated rows with Spark's stateful ``dropDuplicates``.  There is
+   no watermark, because a copy may arrive months after the original; the
+   state is a 128-bit digest of each row, kept in the checkpoint, and
 4. in ``foreachBatch``, appends the batch's per-task partial sums and
    counts to a stored log (see ``sources.batch_log``).
 
@@ -29,9 +28,6 @@ from .. import settings as S
 from ..operators import cleaning, cohort, master
 from ..sources.batch_log import BATCH, BatchLog
 
-EXPERT_KEY = ("task_id", "user_id", "received_at")
-WORKER_KEY = ("response_id", "user_id")
-
 
 # partial sums ----------------------------------------------------------------------
 
@@ -105,16 +101,24 @@ def read_rating_stream(spark: SparkSession, path: str, table: str, max_files_per
     )
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Rows equal in every column are kept once, across all batches."""
+    # The hashes pass over NULLs, so where these stand is hashed too.
+    values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
+    digests = {"_digest_1": F.xxhash64(*values), "_digest_2": F.xxhash64(F.lit(1), *values)}
+    return rows.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
+
+
 def clean_worker_stream(answers: DataFrame, titles: DataFrame) -> DataFrame:
-    """Cleaned cohort worker answers, each submission kept once across all batches."""
+    """Cleaned cohort worker answers, repeated rows kept once across all batches."""
     clean = cleaning.clean_worker_responses(answers, dedup=False)
-    return cohort.in_cohort(clean, titles).dropDuplicates(list(WORKER_KEY))
+    return drop_repeats(cohort.in_cohort(clean, titles))
 
 
 def clean_expert_stream(ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    """Cleaned cohort expert ratings, each rating kept once across all batches."""
+    """Cleaned cohort expert ratings, repeated rows kept once across all batches."""
     clean = cleaning.clean_expert_ratings(ratings, dedup=False)
-    return cohort.in_cohort(clean, titles).dropDuplicates(list(EXPERT_KEY))
+    return drop_repeats(cohort.in_cohort(clean, titles))
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,8 @@ def test_worker_rollup_stream_survives_restart(spark, tasks, tmp_path):
     first = [answer(1, "u1", "R_1", 0, 4.0), answer(1, "u2", "R_2", 1, 2.0, None), answer(2, "u1", "R_3", 1, 5.0)]
     # Second delivery: a copy of R_1 with a padded user id, an exact copy of R_3 and a late answer.
     second = [answer(1, "u1\t", "R_1", 0, 4.0), answer(2, "u1", "R_3", 1, 5.0), answer(2, "u3", "R_4", -90, 1.0, False)]
+    # Two answers of one worker without submission ids are two answers.
+    second += [answer(2, "u4", None, 2, 3.0, None), answer(2, "u4", None, 3, 2.0, None)]
     src = tmp_path / "answers"
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(src / "a"))
     paths = st.StreamPaths(str(tmp_path / "state"), str(tmp_path / "checkpoint"))
@@ -68,7 +70,7 @@ def test_worker_rollup_stream_survives_restart(spark, tasks, tmp_path):
     got = st.stored_worker_rollup(spark, paths.state_root).select(*want.columns)
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
     n = {r.task_id: r.n_workers for r in got.collect()}
-    assert n == {1: 2, 2: 2}
+    assert n == {1: 2, 2: 4}
     share = {r.task_id: r.share_auto_repetitive for r in got.collect()}
     assert share[1] == 1.0 and share[2] == 0.5
 
