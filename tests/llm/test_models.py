@@ -8,6 +8,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,48 @@ def test_mixture_weights_find_the_true_mixture():
     held = np.array([sum(r.random() < p for _ in range(20_000)) for p in 0.6 * sharp + 0.4 * flat], float)
     weights = interpolated_lm.mixture_weights([sharp, flat], held, np.zeros(3, np.int64), rounds=2000)
     assert weights[0] == pytest.approx([0.6, 0.4], abs=0.05)
+
+
+def test_rare_words_are_predicted_by_the_words_before_them(spark):
+    r = random.Random(8)
+    names = [f"name{i}" for i in range(3000)]
+    after = {a: r.sample(names, 2) for a in names}
+
+    def text(turn):
+        a, b = r.sample(names, 2)
+        return f"{a} {after[a][turn]} {b} {after[b][turn]}"
+
+    # each pair of rare words occurs a few times; the last two texts have the same words, in and out of their pairs
+    a, b = names[:2]
+    texts = [text(i % 2) for i in range(12_000)]
+    texts += [f"{a} {after[a][0]} {b} {after[b][0]}", f"{a} {after[b][0]} {b} {after[a][0]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    training = F.col("doc_id") < 12_000
+    scored = interpolated_lm.score_texts(docs, training, F.col("doc_id") % 7 == 3, ids()).where(~training).collect()
+    paired, unpaired = sorted(scored, key=lambda s: s.doc_id)
+    assert paired.base_score == pytest.approx(unpaired.base_score)
+    assert paired.score > unpaired.score + 3
+
+
+def test_ngram_counts_follow_every_text(spark, monkeypatch):
+    monkeypatch.setattr(interpolated_lm, "BLOCK_TOKENS", 500)
+    monkeypatch.setattr(interpolated_lm, "BUCKET_TOKENS", 1000)
+    texts = made_up_texts(60)[:60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    use = F.when(F.col("doc_id") % 5 == 0, interpolated_lm.SCORES).otherwise(F.col("doc_id") % 2)
+    blocks = interpolated_lm.token_blocks(docs, "text", use, ids())
+    answers = interpolated_lm.count_ngrams(blocks, 10_000).toArrow()
+    padded = [[None, None, *words(t), None] for t in texts]
+    want = [Counter(tuple(p[i - k : i + 1]) for j, p in enumerate(padded) if j % 5 for i in range(2, len(p))) for k in range(3)]
+    seen = 0
+    for row in blocks.toArrow().to_batches():
+        for i in range(row.num_rows):
+            block = pa.Table.from_batches([row.slice(i, 1)])
+            own = answers.filter(pc.equal(answers.column("block"), block.column("block")[0]))
+            found, first = interpolated_lm._token_counts(block, own, "total")
+            for at, r in zip(first, block.column("rows")[0].as_py(), strict=False):
+                p = padded[r["doc_id"]]
+                for k in range(3):
+                    assert found[k, at : at + len(p) - 2].tolist() == [want[k][tuple(p[j - k : j + 1])] for j in range(2, len(p))]
+                seen += 1
+    assert seen == len(texts)
