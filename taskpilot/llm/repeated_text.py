@@ -7,7 +7,9 @@ them is sorted with a suffix array: strings that agree from the anchor on are
 neighbours there, and those of them that agree before the anchor too are repeats.
 
 Contexts that are equal as a whole are counted and sorted once, so thousands of
-copies cost as little as one.
+copies cost as little as one.  An anchor with very many different contexts has them
+dealt to several groups; these count their distinct strings, and the counts are
+added up to find the strings that repeat only across groups.
 """
 
 from __future__ import annotations
@@ -81,8 +83,10 @@ def _symbols(rows: np.ndarray) -> np.ndarray:
     return ranks.reshape(len(rows), -1)
 
 
-def repeated_strings(anchors: np.ndarray, contexts: list[bytes], before: np.ndarray, strings: np.ndarray) -> np.ndarray:
-    """Which strings of each context also stand in another: a row for each context, a column for each string.
+def count_strings(
+    anchors: np.ndarray, contexts: list[bytes], before: np.ndarray, strings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many contexts each string stands in, and whether this is the first: a row for each context, a column for each string.
 
     ``contexts`` are distinct; ``before`` is the anchor's place in each, ``strings`` the number of strings.
     """
@@ -104,15 +108,29 @@ def repeated_strings(anchors: np.ndarray, contexts: list[bytes], before: np.ndar
     place = np.arange(1, REACH + 1, dtype=np.uint64)
     heads = np.zeros((m, REACH + 1), np.uint64)
     np.cumsum(mix(left.astype(np.uint64) + place * np.uint64(0x9E3779B97F4A7C15)), axis=1, out=heads[:, 1:])
-    found = np.zeros((m, REACH + 1), bool)
+    counts, leads = np.zeros((m, REACH + 1), np.int64), np.zeros((m, REACH + 1), bool)
     for o in range(REACH + 1):
         stretch = np.empty(m, np.uint64)
         stretch[order] = np.concatenate([[0], np.cumsum(common < LENGTH - o)])
         own = np.flatnonzero((before >= o) & (before - o < strings))
-        _, which, times = np.unique(mix(stretch[own]) + heads[own, o], return_inverse=True, return_counts=True)
-        again = own[times[which] > 1]
-        found[again, before[again] - o] = True
-    return found
+        _, lead, which, times = np.unique(
+            mix(stretch[own]) + heads[own, o], return_index=True, return_inverse=True, return_counts=True
+        )
+        counts[own, before[own] - o] = times[which]
+        leads[own[lead], before[own[lead]] - o] = True
+    return counts, leads
+
+
+def _listed_strings(contexts: list[bytes], before: np.ndarray, counts: np.ndarray, listed: np.ndarray) -> pa.Array:
+    """For each context, its ``listed`` strings: number, the anchor's place in them, 128-bit hash and count."""
+    row, string = np.nonzero(listed)
+    begins = np.cumsum([0, *map(len, contexts)])
+    data, at = np.frombuffer(b"".join(contexts), np.uint8), begins[row] + string
+    hashes = [hash_spans(d, at, at + LENGTH).view(np.int64) for d in (data, ~data)]
+    columns = [string, before[row] - string, *hashes, counts[row, string]]
+    edges = pa.array(np.searchsorted(row, np.arange(len(contexts) + 1)), pa.int32())
+    names = ["string", "offset", "hash", "hash2", "n"]
+    return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays([pa.array(c) for c in columns], names))
 
 
 def _runs(found: np.ndarray) -> tuple[list, list]:
@@ -150,9 +168,11 @@ def repeated_spans(docs: DataFrame, text: str) -> DataFrame:
     contexts = places.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("copies"), example)
     contexts = materialize(contexts, "anchor-contexts")
     # an anchor whose contexts are all equal needs no comparison
-    mixed = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = contexts.join(mixed, "anchor").select("anchor", "context", "_at.*")
-    asked = compared.groupBy(*_DOC).agg(F.collect_list(F.struct("anchor", "context", "place", "first", "last")).alias("_asked"))
+    parts = F.ceil(F.col("count") / GROUP_CONTEXTS).alias("parts")
+    mixed = contexts.groupBy("anchor").count().where("count > 1").select("anchor", parts)
+    compared = contexts.join(mixed, "anchor").select("anchor", "context", "parts", "_at.*")
+    asked = F.collect_list(F.struct("anchor", "context", "parts", "place", "first", "last")).alias("_asked")
+    asked = compared.groupBy(*_DOC).agg(asked)
     asked = materialize(asked, "context-places")
 
     def cut(block: TextBlock, columns: list[pa.Array]):
@@ -169,26 +189,43 @@ def repeated_spans(docs: DataFrame, text: str) -> DataFrame:
     groups = -(-texts.count() // GROUP_CONTEXTS) or 1
 
     def compare(table: pa.Table) -> pa.Table:
-        place, first, last = (table.column(c).to_numpy() for c in ("place", "first", "last"))
-        flags = repeated_strings(
-            table.column("anchor").to_numpy(), table.column("_raw").to_pylist(), place - first, last - first + 1
-        )
-        begin, end = _runs(flags)
+        anchor, parts, place, first, last = (table.column(c).to_numpy() for c in ("anchor", "parts", "place", "first", "last"))
+        raw = table.column("_raw").to_pylist()
+        counts, leads = count_strings(anchor, raw, place - first, last - first + 1)
+        begin, end = _runs(counts > 1)
         return pa.table(
             {
                 "anchor": table.column("anchor"),
                 "context": table.column("context"),
                 "begin": pa.array(begin, pa.list_(pa.int64())),
                 "end": pa.array(end, pa.list_(pa.int64())),
+                "strings": _listed_strings(raw, place - first, counts, leads & (parts > 1)[:, None]),
             }
         )
 
-    dealt = texts.withColumn("_group", F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-    compared = dealt.groupBy("_group").applyInArrow(compare, f"anchor long, context long, begin {lists}, end {lists}")
+    part = F.pmod(F.xxhash64("context"), "parts")
+    dealt = texts.withColumn("_group", F.pmod(F.xxhash64("anchor", part), F.lit(groups)))
+    strings = "array<struct<string: long, offset: long, hash: long, hash2: long, n: long>>"
+    compared = dealt.groupBy("_group").applyInArrow(
+        compare, f"anchor long, context long, begin {lists}, end {lists}, strings {strings}"
+    )
+    compared = materialize(compared, "compared-contexts")
+    # a string that is single in its group repeats if another group has it too
+    listed = compared.select("anchor", "context", F.inline("strings"))
+    same = ["anchor", "offset", "hash", "hash2"]
+    shared = listed.groupBy(*same).agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    across = listed.where("n = 1").join(shared, same).groupBy("anchor", "context").agg(F.collect_list("string").alias("_s"))
+    across = across.select(
+        "anchor",
+        "context",
+        F.array_sort(F.filter("_s", lambda x: ~F.array_contains("_s", x - 1))).alias("begin"),
+        F.array_sort(F.filter("_s", lambda x: ~F.array_contains("_s", x + 1))).alias("end"),
+    )
     copied = contexts.where("copies > 1").select(
         "anchor", "context", F.array(F.lit(0).cast("long")).alias("begin"), F.array(F.col("_at.last") - F.col("_at.first")).alias("end")
     )
-    repeats = compared.where(F.size("begin") > 0).join(copied.select("anchor", "context"), ["anchor", "context"], "left_anti")
+    repeats = compared.where(F.size("begin") > 0).drop("strings").unionByName(across)
+    repeats = repeats.join(copied.select("anchor", "context"), ["anchor", "context"], "left_anti")
     spans = places.join(repeats.unionByName(copied), ["anchor", "context"])
     spans = spans.select(*_DOC, "first", F.inline(F.arrays_zip("begin", "end")))
     span = F.struct((F.col("first") + F.col("begin")).alias("first"), (F.col("first") + F.col("end")).alias("last"))

@@ -114,6 +114,28 @@ def test_repeated_strings_are_removed(spark, monkeypatch, limit):
     assert rows == Counter((i, *w) for i, w in zip([*range(len(texts)), 4], want, strict=True))
 
 
+def test_contexts_of_a_common_passage_are_dealt_to_groups(spark, monkeypatch):
+    count_strings = repeated_text.count_strings
+
+    def bounded(anchors, *rest):
+        assert len(anchors) < 100
+        return count_strings(anchors, *rest)
+
+    monkeypatch.setattr(repeated_text, "GROUP_CONTEXTS", 10)
+    monkeypatch.setattr(repeated_text, "count_strings", bounded)
+    r = random.Random(6)
+    passage, *sides = ("".join(r.choices("abcdefgh ", k=k)) for k in [230, *[150] * 40])
+    texts = []
+    for _ in range(300):
+        # some neighbours of the passage agree for a stretch, on one side or both
+        left, right = r.choice(sides)[r.randrange(150) :], r.choice(sides)[: r.randrange(150)]
+        texts.append(f"{r.random()}{left}{passage}{right}{r.random()}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_text.remove_repeats(docs, ids()).collect()
+    want = plain_removal([t.encode() for t in texts])
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == dict(enumerate(want))
+
+
 def test_fingerprints_follow_the_text(spark):
     texts = made_up_texts()
     found = spot_signatures.fingerprint_documents(documents(spark, texts)).collect()
