@@ -120,13 +120,15 @@ def link_documents(
     percent: int = 80,
     key: str = "doc_id",
     text: str = "text",
+    with_root: bool = False,
 ) -> DataFrame:
     """``keep`` for every row with ``n_shingles`` and ``component_id``.
 
     Two texts link when their sets of ``width``-word shingles have a Jaccard similarity of
     at least ``percent``; the component is the smallest ``key`` reachable by links.  A text
     with fewer words has all of them as its one shingle.  A text without words, or null, has
-    an empty set and is linked with nothing.
+    an empty set and is linked with nothing.  ``with_root`` adds ``_root``, which names the group of
+    linked sets even where groups share a key (null without words).
     """
     classes = _classes(percent)
 
@@ -163,24 +165,38 @@ def link_documents(
     by_set = filled.groupBy("set_hash").agg(F.min("_key").alias("_first"))
     rooted = by_set.join(components, "set_hash", "left").withColumn("_root", F.coalesce("_root", "set_hash"))
     smallest = rooted.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    by_set = rooted.join(smallest, "_root").select("set_hash", "component_id")
-    found = filled.join(by_set, "set_hash").select(*keep, "n_shingles", "component_id")
-    alone = rows.where("n_shingles = 0").select(*keep, "n_shingles", F.col("_key").alias("component_id"))
+    by_set = rooted.join(smallest, "_root").select("set_hash", "component_id", "_root")
+    names = ["_root"] if with_root else []
+    found = filled.join(by_set, "set_hash").select(*keep, "n_shingles", "component_id", *names)
+    alone = rows.where("n_shingles = 0").select(
+        *keep, "n_shingles", F.col("_key").alias("component_id"), *[F.lit(None).cast("long").alias(n) for n in names]
+    )
     return found.union(alone)
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the row of the smallest ``key`` from each group of linked texts.
 
-    Rows without a key can't be told apart, so they all stay.  Of rows that share the kept key, one stays.
+    Rows without a key can't be told apart, so they all stay.  Of a group's rows that share the kept key, one
+    stays.  Rows are told apart by key and text, so unrelated texts with the same key do not affect each other.
     """
-    linked = materialize(link_documents(docs, {"_id": F.col(key)}, width, percent, key, text), "linked-documents")
-    others = linked.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
+    names = {"_id": F.col(key), "_hash": F.xxhash64(text)}
+    linked = materialize(link_documents(docs, names, width, percent, key, text, with_root=True), "linked-documents")
+    same = (F.col(key) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+    others = linked.where(F.col("_id") != F.col("component_id")).select("_id", "_hash").distinct()
     others = materialize(others, "linked-copies")
-    rest = docs.join(_small(others), F.col(key) == F.col("_id"), "left_anti")
-    again = linked.where(F.col("_id") == F.col("component_id")).groupBy("_id").count().where("count > 1").select("_id")
+    rest = docs.join(_small(others), same, "left_anti")
+    # texts without words are linked to nothing but themselves
+    first = linked.where(F.col("_id") == F.col("component_id")).withColumn("_alone", F.when(F.col("_root").isNull(), F.col("_hash")))
+    group = ["_id", "_root", "_alone"]
+    again = first.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("_hash").alias("_kept")).where("n > 1")
     again = materialize(again, "repeated-keys")
     if again.isEmpty():
         return rest
-    once = rest.join(_small(again), F.col(key) == F.col("_id"), "left_anti")
-    return once.unionByName(rest.join(_small(again), F.col(key) == F.col("_id"), "left_semi").dropDuplicates([key]))
+    match = [F.col(f"f.{c}").eqNullSafe(F.col(f"a.{c}")) for c in group]
+    members = first.alias("f").join(again.alias("a"), match).select("f._id", "f._hash").distinct()
+    members = materialize(members, "repeated-rows")
+    once = rest.join(_small(members), same, "left_anti")
+    kept = again.select("_id", F.col("_kept").alias("_hash"))
+    one = rest.join(_small(kept), same, "left_semi").withColumn("_text_hash", F.xxhash64(text))
+    return once.unionByName(one.dropDuplicates([key, "_text_hash"]).drop("_text_hash"))

@@ -114,6 +114,14 @@ def test_repeated_strings_are_removed(spark, monkeypatch, limit):
     assert rows == Counter((i, *w) for i, w in zip([*range(len(texts)), 4], want, strict=True))
 
 
+def test_unrelated_texts_with_the_same_key_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (5, f"{a} end"), (5, b), (7, c), (7, d), (7, d), (7, f"{d} end"), (8, ""), (8, "")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r.doc_id, r.text.removesuffix(" end")) for r in kept)
+    assert found == Counter([(1, a), (5, b), (7, c), (7, d), (8, "")])
+
+
 def test_contexts_of_a_common_passage_are_dealt_to_groups(spark, monkeypatch):
     count_strings = repeated_text.count_strings
 
