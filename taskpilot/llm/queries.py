@@ -1,4 +1,4 @@
-"""Named queries over a folder's ``documents``, ``labels`` and ``conversations`` tables.
+"""Named queries over a folder's ``documents``, ``labels``, ``conversations`` and ``embeddings`` tables.
 
 Each runs one operator of this package over a whole table and returns a row for
 each document, piece or conversation, with counts and digests that show what the
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
+    cell_search,
     chat_format,
     interpolated_lm,
     jaccard_join,
@@ -124,3 +125,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = quality_model.train_quality_model(docs, _table(spark, folder, "labels"))
     return quality_model.judge_quality(docs, model, {"doc_id": F.col("doc_id")})
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 other vectors with the highest inner products with every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings")
+    return cell_search.nearest_neighbours(vectors, F.col("vec_id"), F.col("embedding"), F.col("id") % 20 == 0)
