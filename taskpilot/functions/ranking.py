@@ -5,11 +5,10 @@ quantile is derived from the distinct values and their counts instead:
 
 1. count rows per distinct value (partial aggregation, so repeated values
    shrink before the shuffle);
-2. split the distinct values of each group into ordered buckets at
-   approximate quantiles, so that buckets hold similar numbers of values;
-3. take running counts inside each bucket (a window partitioned by bucket)
-   and add each bucket's offset, computed over the small table of bucket
-   totals.
+2. deal the distinct values to range partitions, so that each partition holds
+   values that lie next to each other;
+3. take running counts inside each partition and add how many rows the
+   partitions before it hold, from the small table of partition totals.
 
 The result gives, for each distinct value, how many values lie below it.
 Average ranks and exact interpolated quantiles follow from that.
@@ -24,8 +23,12 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
-# Relative rank accuracy of the approximate bucket bounds (1 / accuracy).
-BOUND_ACCURACY = 10_000
+
+def with_statistics(df: DataFrame, stats: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the columns of ``stats``, which has one row for each of ``groups``, or one row in all."""
+    if not groups:
+        return df.crossJoin(F.broadcast(stats))
+    return df.join(stats, list(groups), "left").select(*df.columns, *[c for c in stats.columns if c not in groups])
 
 
 def value_positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -33,38 +36,41 @@ def value_positions(df: DataFrame, value: str, groups: Sequence[str] = ()) -> Da
 
     Returns ``(*groups, value, cnt, below, n)``: ``cnt`` rows hold the value,
     ``below`` rows of the group hold a smaller value and ``n`` rows of the
-    group hold any value.  There are as many buckets as shuffle partitions.
+    group hold any value.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     g = list(groups)
-    v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("cnt"))
-    # Stored, because the bounds, the buckets and their totals all read the counts.
-    counts = materialize(counts, "value-counts")
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(F.percentile_approx(value, fractions, BOUND_ACCURACY).alias("_bounds"))
-    if g:
-        bucketed = counts.join(bounds, g)
-    else:
-        # A global aggregate has exactly one row.
-        bucketed = counts.crossJoin(F.broadcast(bounds))
-    bucketed = bucketed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
-    in_bucket = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    bucketed = bucketed.withColumn("_below_in", F.coalesce(F.sum("cnt").over(in_bucket), F.lit(0)))
-    totals = bucketed.groupBy(*g, "_bucket").agg(F.sum("cnt").alias("_bucket_n"))
-    # At most ``buckets`` rows per group reach this window.
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("cnt"))
+    # Stored with the partition's number, as ranges that are drawn again can differ.
+    ranged = counts.repartitionByRange(*g, value).withColumn("_part", F.spark_partition_id())
+    ranged = materialize(ranged, "value-ranges")
+    in_part = Window.partitionBy(*g, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*g, "_part").agg(F.sum("cnt").alias("_part_n"))
+    # One row for each partition that holds values of the group.
+    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *g,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_n").over(Window.partitionBy(*g)).alias("n"),
+        "_part",
+        F.coalesce(F.sum("_part_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_part_n").over(Window.partitionBy(*g)).alias("n"),
     )
-    return bucketed.join(offsets, [*g, "_bucket"]).select(
+    counted = ranged.withColumn("_below_in", F.coalesce(F.sum("cnt").over(in_part), F.lit(0)))
+    return counted.join(offsets, [*g, "_part"]).select(
         *g, value, "cnt", (F.col("_offset") + F.col("_below_in")).alias("below"), "n"
     )
 
 
+def _ranks(positions: DataFrame, rank_col: str) -> list:
+    return [(positions["below"] + (positions["cnt"] + F.lit(1)) / F.lit(2.0)).alias(rank_col), positions["n"].alias("_n")]
+
+
+def _join_ranks(df: DataFrame, ranks: DataFrame, value: str, groups: list[str]) -> DataFrame:
+    # Rows without a value match nothing; the spread keeps them from meeting on one join key.
+    spread = F.when(F.col(value).isNull(), F.hash(df.columns[0])).otherwise(F.lit(0))
+    spread_ranks = ranks.withColumn("_spread", F.lit(0))
+    added = [c for c in ranks.columns if c not in groups and c != value]
+    return df.withColumn("_spread", spread).join(spread_ranks, [*groups, value, "_spread"], "left").select(*df.columns, *added)
+
+
 def average_rank(
     df: DataFrame,
     value: str,
@@ -79,21 +85,24 @@ def average_rank(
     """
     g = list(groups)
     pos = value_positions(df, value, g)
-    ranks = pos.select(
-        *g,
-        value,
-        (F.col("below") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)).alias(rank_col),
-        F.col("n").alias("_n"),
-    )
-    # Rows without a value match nothing; the spread keeps them from meeting on one join key.
-    spread = F.when(F.col(value).isNull(), F.hash(df.columns[0])).otherwise(F.lit(0))
-    ranks = ranks.withColumn("_spread", F.lit(0))
-    out = df.withColumn("_spread", spread).join(ranks, [*g, value, "_spread"], "left").select(*df.columns, rank_col, "_n")
+    out = _join_ranks(df, pos.select(*g, value, *_ranks(pos, rank_col)), value, g)
     if pct_col:
         out = out.withColumn(pct_col, F.col(rank_col) / F.col("_n"))
     return out.drop("_n")
 
 
+def rank_columns(df: DataFrame, values: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``<value>_rank`` for each of ``values``, all ranked in one pass (see ``average_rank``)."""
+    g = list(groups)
+    entries = [F.struct(F.lit(v).alias("_column"), F.col(v).cast("double").alias("_value")) for v in values]
+    pos = value_positions(df.select(*g, F.inline(F.array(*entries))), "_value", [*g, "_column"])
+    out = df
+    for v in values:
+        ranks = pos.where(F.col("_column") == v).select(*g, F.col("_value").alias(v), _ranks(pos, f"{v}_rank")[0])
+        out = _join_ranks(out, ranks, v, g)
+    return out
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
@@ -127,10 +136,12 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequ
     return qdf.join(picked, "q", "left")
 
 
-def quantile_row(df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """One-row DataFrame holding the exact quantiles ``qs`` as columns ``names``."""
-    q = exact_quantiles(df, value, qs)
-    return q.agg(
+def quantile_row(
+    df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """The exact quantiles ``qs`` as columns ``names``: one row, or one for each of ``groups`` with values."""
+    q = exact_quantiles(df, value, qs, groups)
+    return q.groupBy(*groups).agg(
         *[F.max(F.when(F.col("q") == F.lit(float(x)), F.col("value"))).alias(n) for x, n in zip(qs, names, strict=True)]
     )
 

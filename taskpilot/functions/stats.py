@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from .ranking import average_rank
+from .ranking import rank_columns
 
 
 def pearson(x: str, y: str) -> Column:
@@ -26,9 +26,8 @@ def spearman(df: DataFrame, x: str, y: str, groups: Sequence[str] = ()) -> DataF
     """
     g = list(groups)
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*g, x, y)
-    ranked = average_rank(both, x, "_rx", groups=g)
-    ranked = average_rank(ranked, y, "_ry", groups=g)
-    return ranked.groupBy(*g).agg(pearson("_rx", "_ry").alias("rho"), F.count(F.lit(1)).alias("n"))
+    ranked = rank_columns(both, [x, y], g)
+    return ranked.groupBy(*g).agg(pearson(f"{x}_rank", f"{y}_rank").alias("rho"), F.count(F.lit(1)).alias("n"))
 
 
 def _betacf(a: float, b: float, x: float) -> float:

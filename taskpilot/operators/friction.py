@@ -13,6 +13,9 @@ On tasks rated by both experts and workers::
 
 Job security is read as "how safe the job feels", so it is inverted; pass
 ``invert_security=False`` for a questionnaire that asks about worry.
+
+With ``groups``, the names of columns such as a sector or a release, every
+group is scored as a table of its own, all in one plan.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.numeric import round_half_even
-from ..functions.ranking import approx_quantiles, exact_quantiles, quantile_row
+from ..functions.ranking import approx_quantiles, exact_quantiles, quantile_row, with_statistics
 
 FRICTION_TABLE_COLUMNS = (
     "task_id",
@@ -61,10 +64,10 @@ def row_mean(cols: Sequence[Column]) -> Column:
     return F.when(count > 0, total / count)
 
 
-def friction_components(scoreable: DataFrame, invert_security: bool = True) -> DataFrame:
+def friction_components(scoreable: DataFrame, invert_security: bool = True, groups: Sequence[str] = ()) -> DataFrame:
     """Add the raw and the four normalised resistance components.
 
-    Min-max scaling uses the population's non-NULL min and max (one global
+    Min-max scaling uses the population's non-NULL min and max (one
     aggregate for all four); a column whose values are all equal or all NULL
     gives 0.5 on every row, NULL rows included.
     """
@@ -78,7 +81,7 @@ def friction_components(scoreable: DataFrame, invert_security: bool = True) -> D
         "enjoyment": "worker_enjoyment",
         "agency": "agency_raw",
     }
-    stats = base.agg(
+    stats = base.groupBy(*groups).agg(
         *[F.min(c).alias(f"_lo_{k}") for k, c in sources.items()],
         *[F.max(c).alias(f"_hi_{k}") for k, c in sources.items()],
     )
@@ -89,7 +92,7 @@ def friction_components(scoreable: DataFrame, invert_security: bool = True) -> D
 
     security = (F.lit(1.0) - mm("security")) if invert_security else mm("security")
     return (
-        base.crossJoin(F.broadcast(stats))
+        with_statistics(base, stats, groups)
         .withColumns(
             {
                 "gap_component": mm("gap"),
@@ -128,12 +131,14 @@ def main_reason(weights: Sequence[float] = S.FRICTION_WEIGHTS) -> Column:
     return F.array_max(F.array(*candidates)).getField("label")
 
 
-def red_threshold(scored: DataFrame, q: float = S.RED_FLAG_QUANTILE) -> DataFrame:
-    """One row holding ``_red_q``, the exact quantile of the rounded friction scores."""
-    return quantile_row(scored, "friction_score", [q], ["_red_q"])
+def red_threshold(scored: DataFrame, q: float = S.RED_FLAG_QUANTILE, groups: Sequence[str] = ()) -> DataFrame:
+    """``_red_q``, the exact quantile of the rounded friction scores: one row, or one for each of ``groups``."""
+    return quantile_row(scored, "friction_score", [q], ["_red_q"], groups)
 
 
-def friction_score(components: DataFrame, weights: Sequence[float] = S.FRICTION_WEIGHTS) -> DataFrame:
+def friction_score(
+    components: DataFrame, weights: Sequence[float] = S.FRICTION_WEIGHTS, groups: Sequence[str] = ()
+) -> DataFrame:
     """Add ``friction_score`` (0-100, 2 decimals, halves to even), ``main_reason`` and ``risk_flag``."""
     scored = components.withColumns(
         {
@@ -142,15 +147,15 @@ def friction_score(components: DataFrame, weights: Sequence[float] = S.FRICTION_
         }
     )
     return (
-        scored.crossJoin(F.broadcast(red_threshold(scored)))
+        with_statistics(scored, red_threshold(scored, groups=groups), groups)
         .withColumn("risk_flag", F.when(F.col("friction_score") >= F.col("_red_q"), "red").otherwise("green"))
         .drop("_red_q")
     )
 
 
-def friction_scores(master: DataFrame, invert_security: bool = True) -> DataFrame:
+def friction_scores(master: DataFrame, invert_security: bool = True, groups: Sequence[str] = ()) -> DataFrame:
     """Scoreable master rows with components, score, reason and flag."""
-    return friction_score(friction_components(scoreable_filter(master), invert_security))
+    return friction_score(friction_components(scoreable_filter(master), invert_security, groups), groups=groups)
 
 
 def friction_table(master: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ The index is a relative priority, not a financial return::
 
 Only complete tasks (all inputs present and in range) are scored; the
 others keep NULL scores and the ``insufficient_data`` labels.  The three
-global statistics (occupation ranks, min/max, zone quantiles) are each a
-small aggregate joined back as a broadcast, never a collect.
+statistics (occupation ranks, min/max, zone quantiles) are each a small
+aggregate joined back to the tasks, never a collect.
+
+With ``groups``, the names of columns such as a sector or a release, every
+group is scored as a table of its own, all in one plan.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.numeric import clip, nan_to_null
-from ..functions.ranking import approx_quantiles, average_rank, exact_quantiles, quantile_row
+from ..functions.ranking import approx_quantiles, average_rank, exact_quantiles, quantile_row, with_statistics
 from ..sources.tables import require_columns
 
 ROI_TABLE_COLUMNS = (
@@ -80,7 +83,7 @@ def complete_case_flag(master: DataFrame) -> DataFrame:
     return master.withColumn("is_complete", complete_condition())
 
 
-def market_scale(flagged: DataFrame) -> DataFrame:
+def market_scale(flagged: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``market_scale`` for complete tasks.
 
     Each occupation's market size is ``ln(1 + wage x employment)`` of its
@@ -91,14 +94,14 @@ def market_scale(flagged: DataFrame) -> DataFrame:
     size = F.log1p(F.col("wage") * F.col("employment"))
     occupations = (
         flagged.where(F.col("is_complete") & F.col("occupation").isNotNull())
-        .groupBy("occupation")
+        .groupBy(*groups, "occupation")
         .agg(F.min_by(size, F.col("task_id")).alias("_market_size"))
     )
-    ranked = average_rank(occupations, "_market_size", "_market_rank", "_market_scale").select(
-        "occupation", "_market_scale"
+    ranked = average_rank(occupations, "_market_size", "_market_rank", "_market_scale", groups).select(
+        *groups, "occupation", "_market_scale"
     )
     return (
-        flagged.join(ranked, "occupation", "left")
+        flagged.join(ranked, [*groups, "occupation"], "left")
         .withColumn("market_scale", F.when(F.col("is_complete"), F.col("_market_scale")))
         .drop("_market_scale")
     )
@@ -135,29 +138,34 @@ def economic_potential(scaled: DataFrame, weights: Sequence[float] = S.EXPOSURE_
 
 
 def minmax_scale(
-    df: DataFrame, value: str, out: str, valid: Column | None = None, constant: float = 1.0
+    df: DataFrame,
+    value: str,
+    out: str,
+    valid: Column | None = None,
+    constant: float = 1.0,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Min-max normalise ``value`` over rows where ``valid`` holds.
+    """Min-max normalise ``value`` over rows where ``valid`` holds, within each of ``groups``.
 
     Rows outside ``valid`` or with a NULL value get NULL.  When the valid
     values are all equal they get ``constant``.  The min and max come from one
-    global aggregate (one row, broadcast).
+    aggregate.
     """
     ok = F.col(value).isNotNull() if valid is None else (valid & F.col(value).isNotNull())
-    stats = df.where(ok).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    stats = df.where(ok).groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     v, lo, hi = F.col(value), F.col("_lo"), F.col("_hi")
     scaled = F.when(ok, F.when(hi == lo, F.lit(constant)).otherwise((v - lo) / (hi - lo)))
-    return df.crossJoin(F.broadcast(stats)).withColumn(out, scaled).drop("_lo", "_hi")
+    return with_statistics(df, stats, groups).withColumn(out, scaled).drop("_lo", "_hi")
 
 
-def roi_index(potential: DataFrame) -> DataFrame:
+def roi_index(potential: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``roi_index``: economic potential min-max scaled over complete tasks."""
-    return minmax_scale(potential, "economic_potential", "roi_index", valid=F.col("is_complete"))
+    return minmax_scale(potential, "economic_potential", "roi_index", valid=F.col("is_complete"), groups=groups)
 
 
-def zone_thresholds(scored: DataFrame, qs: Sequence[float] = S.ZONE_QUANTILES) -> DataFrame:
-    """One row with the exact ROI quantiles ``q_lo`` and ``q_hi`` that split the zones."""
-    return quantile_row(scored, "roi_index", qs, ["_q_lo", "_q_hi"])
+def zone_thresholds(scored: DataFrame, qs: Sequence[float] = S.ZONE_QUANTILES, groups: Sequence[str] = ()) -> DataFrame:
+    """The exact ROI quantiles ``_q_lo`` and ``_q_hi`` that split the zones: one row, or one for each of ``groups``."""
+    return quantile_row(scored, "roi_index", qs, ["_q_lo", "_q_hi"], groups)
 
 
 def zone_of(roi: Column, q_lo: Column, q_hi: Column) -> Column:
@@ -170,11 +178,11 @@ def zone_of(roi: Column, q_lo: Column, q_hi: Column) -> Column:
     )
 
 
-def strategy_zone(scored: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
+def strategy_zone(scored: DataFrame, thresholds: DataFrame | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """Add ``strategy_zone`` from the 0.40 and 0.75 ROI quantiles (or given ``_q_lo``/``_q_hi``)."""
-    t = zone_thresholds(scored) if thresholds is None else thresholds
+    t = zone_thresholds(scored, groups=groups) if thresholds is None else thresholds
     return (
-        scored.crossJoin(F.broadcast(t))
+        with_statistics(scored, t, groups)
         .withColumn("strategy_zone", zone_of(F.col("roi_index"), F.col("_q_lo"), F.col("_q_hi")))
         .drop("_q_lo", "_q_hi")
     )
@@ -194,16 +202,16 @@ def evidence_confidence(flagged: DataFrame) -> DataFrame:
     )
 
 
-def roi_scores(master: DataFrame) -> DataFrame:
+def roi_scores(master: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Master rows with every ROI factor and the ROI index (no labels yet)."""
     flagged = complete_case_flag(master)
-    return roi_index(economic_potential(anchor_scale(market_scale(flagged))))
+    return roi_index(economic_potential(anchor_scale(market_scale(flagged, groups))), groups)
 
 
-def label_roi_scores(scores: DataFrame) -> DataFrame:
-    """ROI table columns from ``roi_scores`` output: adds zone and evidence labels."""
-    labelled = evidence_confidence(strategy_zone(scores))
-    return labelled.withColumn("time_cost_score", F.col("worker_time")).select(*ROI_TABLE_COLUMNS)
+def label_roi_scores(scores: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``groups`` and the ROI table columns from ``roi_scores`` output: adds zone and evidence labels."""
+    labelled = evidence_confidence(strategy_zone(scores, groups=groups))
+    return labelled.withColumn("time_cost_score", F.col("worker_time")).select(*groups, *ROI_TABLE_COLUMNS)
 
 
 def roi_table(master: DataFrame) -> DataFrame:
