@@ -8,6 +8,8 @@ a large share of all answers from overloading one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ def worker_rollup_columns() -> list[Column]:
     )
 
 
-def expert_rollup(expert_rows: DataFrame) -> DataFrame:
-    """Per task: mean of each expert rating over non-NULL values and the row count."""
-    return expert_rows.groupBy("task_id").agg(*expert_rollup_columns())
+def expert_rollup(expert_rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per task (and ``groups``): mean of each expert rating over non-NULL values and the row count."""
+    return expert_rows.groupBy(*groups, "task_id").agg(*expert_rollup_columns())
 
 
-def worker_rollup(worker_rows: DataFrame) -> DataFrame:
-    """Per task: mean of each worker rating, true-share of each reason flag, row count.
+def worker_rollup(worker_rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per task (and ``groups``): mean of each worker rating, true-share of each reason flag, row count.
 
     A share divides true flags by non-NULL flags; it is NULL when all are NULL.
     """
-    return worker_rows.groupBy("task_id").agg(*worker_rollup_columns())
+    return worker_rows.groupBy(*groups, "task_id").agg(*worker_rollup_columns())

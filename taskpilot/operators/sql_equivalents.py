@@ -609,6 +609,66 @@ STAGE_ROW_AUDIT_SQL = (
     + " UNION ALL ".join(f"SELECT '{m}' AS metric, CAST({e} AS BIGINT) AS value" for m, e in _AUDIT)
 )
 
+# segments, releases and raters -----------------------------------------------------
+
+SKILL_EXPOSURE_SQL = (
+    _with(*PREP_CTES, ROI_CTE, FRICTION_CTE)
+    + f""", named AS (
+  SELECT DISTINCT task_id, occupation, {_trim('part')} AS skill
+  FROM (SELECT task_id, occupation, unnest(string_split(skills, '; ')) AS part FROM task_master)
+  WHERE {_trim('part')} <> '')
+SELECT skill, CAST(count(*) AS BIGINT) AS n_tasks, CAST(count(DISTINCT n.occupation) AS BIGINT) AS n_occupations,
+       avg(roi_index) AS mean_roi, CAST(count(*) FILTER (WHERE strategy_zone = 'automate_now') AS BIGINT) AS n_automate_now,
+       avg(friction_score) AS mean_friction, CAST(count(*) FILTER (WHERE risk_flag = 'red') AS BIGINT) AS n_red
+FROM named n LEFT JOIN roi_table r ON r.task_id = n.task_id LEFT JOIN friction_table f ON f.task_id = n.task_id
+GROUP BY skill"""
+)
+
+
+def _release_sql(until: str | None) -> str:
+    """Each cohort task's scores, from the ratings received before ``until`` if it is given."""
+    ctes = _with(*PREP_CTES, ROI_CTE, FRICTION_CTE)
+    for t in ("expert_ratings", "worker_desires"):
+        if until:
+            ctes = ctes.replace(f"FROM {t})", f"FROM {t} WHERE received_at < TIMESTAMP '{until}')")
+    return ctes + (
+        "SELECT r.task_id, roi_index AS roi, strategy_zone AS zone, friction_score AS friction, risk_flag AS risk "
+        "FROM roi_table r LEFT JOIN friction_table f ON f.task_id = r.task_id"
+    )
+
+
+SCORE_CHANGE_REPORT_SQL = f"""SELECT a.task_id, b.roi AS roi_before, a.roi AS roi_after, b.zone AS zone_before, a.zone AS zone_after,
+       b.zone IS DISTINCT FROM a.zone AS zone_changed, b.friction AS friction_before, a.friction AS friction_after,
+       b.risk AS risk_before, a.risk AS risk_after, b.risk IS DISTINCT FROM a.risk AS risk_changed
+FROM ({_release_sql(None)}) a JOIN ({_release_sql('2025-01-01 00:00:00')}) b ON a.task_id = b.task_id"""
+
+
+def _alpha_sql(source: str, table: str, measure: str) -> str:
+    units = f"SELECT task_id, {measure} AS x, count({measure}) OVER t AS n, var_samp({measure}) OVER t AS v FROM {table} WHERE {measure} IS NOT NULL WINDOW t AS (PARTITION BY task_id)"
+    return (
+        f"SELECT '{source}' AS source, '{measure}' AS measure, CAST(count(DISTINCT task_id) AS BIGINT) AS n_tasks, "
+        f"CAST(count(x) AS BIGINT) AS n_ratings, CASE WHEN min(x) < max(x) THEN 1 - avg(v) / var_samp(x) END AS alpha "
+        f"FROM ({units}) WHERE n >= 2"
+    )
+
+
+RATER_AGREEMENT_SQL = _with(*PREP_CTES) + " UNION ALL ".join(
+    [_alpha_sql("expert_ratings", "cohort_expert", m) for m in S.EXPERT_RATINGS]
+    + [_alpha_sql("worker_desires", "cohort_worker", m) for m in S.WORKER_RATINGS]
+)
+
+
+def _problems_sql(source: str, ratings, unknown_worker: str) -> str:
+    off = " OR ".join(f"coalesce(NOT isnan({r}) AND ({r} < 1 OR {r} > 5), false)" for r in ratings)
+    return f"""SELECT '{source}' AS source, task_id, user_id, received_at, concat_ws(', ',
+         CASE WHEN task_id NOT IN (SELECT task_id FROM task_statements) THEN 'unknown_task' END, {unknown_worker},
+         CASE WHEN ({_DAY}) IS NULL THEN 'unreadable_date' END, CASE WHEN {off} THEN 'off_scale' END) AS problems FROM {source}"""
+
+
+QUARANTINE_RATINGS_SQL = f"""SELECT * FROM ({_problems_sql('expert_ratings', S.EXPERT_RATINGS, 'NULL')}
+UNION ALL {_problems_sql('worker_desires', S.WORKER_RATINGS, f"CASE WHEN {_trim('user_id')} NOT IN (SELECT {_trim('user_id')} FROM worker_metadata WHERE user_id IS NOT NULL) THEN 'unknown_worker' END")})
+WHERE problems <> ''"""
+
 # CSV edges ------------------------------------------------------------------------
 
 CSV_PROCESSED_SCAN_SQL = TASK_MASTER_SQL

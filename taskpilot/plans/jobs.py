@@ -1,4 +1,4 @@
-"""The four batch jobs: preparation, ROI scoring, friction scoring and sensitivity.
+"""The batch jobs: quarantine, preparation, ROI scoring, friction scoring and sensitivity.
 
 Each job reads its inputs with declared types, fails before writing when a
 required column is missing, writes its tables as one output set (see
@@ -12,12 +12,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, master, rollups, roi, sensitivity
+from ..operators import cleaning, cohort, friction, master, quarantine, rollups, roi, sensitivity
 from ..sources import csv as csv_io
 from ..sources import stage_store
 from ..sources.tables import read_raw_tables, require_columns
@@ -25,6 +25,44 @@ from ..sources.tables import read_raw_tables, require_columns
 log = logging.getLogger("taskpilot.jobs")
 
 
+@dataclass(frozen=True)
+class QuarantineOutputs:
+    expert_ratings: str
+    worker_desires: str
+    quarantine: str
+    problem_counts: str
+
+
+def quarantine_ratings(spark: SparkSession, folder: str, out_root: str) -> QuarantineOutputs:
+    """Check every incoming rating row; keep passing rows by source, and failing ones with their problems.
+
+    Each source is read once: the write deals its rows to a folder of passing and one of failing
+    rows, and counts them by problem on the way.  ``quarantine`` gathers the failing rows of both
+    sources, ``problem_counts`` has a row for each source and problem.
+    """
+    raw = read_raw_tables(spark, folder)
+    out = stage_store.OutputSet(spark, out_root, "quarantine")
+    profiles = cleaning.clean_worker_profiles(raw.worker_metadata)
+    checked = {
+        "expert_ratings": quarantine.check_ratings(raw.expert_ratings, raw.task_statements, S.EXPERT_RATINGS),
+        "worker_desires": quarantine.check_ratings(raw.worker_desires, raw.task_statements, S.WORKER_RATINGS, profiles),
+    }
+    failing, counts = [], []
+    for source, rows in checked.items():
+        seen = Observation(source)
+        dealt = rows.observe(seen, *quarantine.problem_counts()).withColumn("failed", F.col("problems") != "")
+        dealt.write.partitionBy("failed").parquet(out.path(source))
+        counts += [(source, name, n) for name, n in seen.get.items()]
+        stored = spark.read.schema(dealt.schema).parquet(out.path(source)).where("failed")
+        failing.append(stored.select(F.lit(source).alias("source"), "task_id", "user_id", "received_at", "problems"))
+    out.store(failing[0].unionByName(failing[1]), "quarantine")
+    out.store(spark.createDataFrame(counts, "source string, problem string, rows long").coalesce(1), "problem_counts")
+    out.publish()
+    for source, name, n in counts:
+        log.info("%s: %d rows %s", source, n, name)
+    return QuarantineOutputs(*[out.path(n) for n in (*checked, "quarantine", "problem_counts")])
+
+
 @dataclass(frozen=True)
 class MasterOutputs:
     task_master: str

@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, portfolio, profiling, roi, rules, sensitivity
+from ..operators import (
+    cleaning,
+    cohort,
+    friction,
+    portfolio,
+    profiling,
+    raters,
+    releases,
+    roi,
+    rules,
+    segments,
+    sensitivity,
+)
 from ..session import checkpoint_root, materialize, new_output_dir
 from ..sources import csv as csv_io
 from ..sources.stage_store import OutputSet
@@ -195,6 +207,44 @@ def friction_by_group(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# segments, releases and raters ------------------------------------------------------
+
+# The first yearly release of the survey holds what was received before this time.
+FIRST_RELEASE_UNTIL = "2025-01-01 00:00:00"
+
+
+def sector_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every task of every occupation, scored within its sector."""
+    return segments.sector_scores(_wb(spark, folder).full_master)
+
+
+def skill_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """For each skill, automation priority and worker resistance of the cohort tasks that need it."""
+    wb = _wb(spark, folder)
+    return segments.skill_exposure(wb.task_master, wb.roi_table, wb.friction_table)
+
+
+def score_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cohort task's scores and labels in the first release and in the full one."""
+    return releases.score_changes(_wb(spark, folder).release_masters(FIRST_RELEASE_UNTIL))
+
+
+def rater_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far experts, and workers, agree on each rating of the cohort's tasks."""
+    wb = _wb(spark, folder)
+    return raters.rater_agreement(wb.cohort_expert, wb.cohort_worker)
+
+
+def desire_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which other ratings go with wanting a task automated, among workers who do the same task."""
+    return raters.desire_drivers(_wb(spark, folder).cohort_worker)
+
+
+def quarantine_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all incoming ratings, store passing and failing rows apart, and return the failing ones."""
+    return spark.read.parquet(jobs.quarantine_ratings(spark, folder, _jobs_root(spark)).quarantine)
+
+
 # recommendations and portfolio ----------------------------------------------------
 
 

@@ -1,9 +1,9 @@
 """Stage DataFrames over one folder of raw tables, built once per instance.
 
-Cleaning, cohort and rollup stages are lazy plans.  The task master and
-the two score tables are stored in the shared folder when first used (as
-the preparation and scoring jobs store them), so each later query starts
-from a short plan over a small task-level table.
+Cleaning and rollup stages are lazy plans.  The cohort's ratings, the task
+master and the two score tables are stored in the shared folder when first used
+(as the preparation and scoring jobs store them), so each later query starts
+from a short plan over a small table.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cleaning, cohort, friction, master, portfolio, rollups, roi, rules, sensitivity
+from ..operators import cleaning, cohort, friction, master, portfolio, releases, rollups, roi, rules, sensitivity
 from ..sources.csv import repair_stored_text
 from .. import schemas
 from ..session import input_fingerprint, materialize, materialize_once
@@ -60,13 +61,13 @@ class Workbench:
 
     @cached_property
     def clean_expert(self) -> DataFrame:
-        """Cleaned expert ratings, stored once (used by rollups and audits)."""
-        return self._store(cleaning.clean_expert_ratings(self.raw.expert_ratings), "clean_expert_ratings")
+        """Cleaned expert ratings of all occupations."""
+        return cleaning.clean_expert_ratings(self.raw.expert_ratings)
 
     @cached_property
     def clean_worker(self) -> DataFrame:
-        """Cleaned worker answers, stored once (used by rollups, the answer table and audits)."""
-        return self._store(cleaning.clean_worker_responses(self.raw.worker_desires), "clean_worker_responses")
+        """Cleaned worker answers of all occupations."""
+        return cleaning.clean_worker_responses(self.raw.worker_desires)
 
     @cached_property
     def clean_profiles(self) -> DataFrame:
@@ -107,6 +108,20 @@ class Workbench:
         df = master.task_master(self.cohort_tasks, self.expert_rollup, self.worker_rollup)
         return self._store(df, "task_master")
 
+    @cached_property
+    def full_master(self) -> DataFrame:
+        """The task master with the tasks of every occupation in the cohort."""
+        titles = cohort.cohort_titles(self.clean_tasks)
+        ratings = [cohort.in_cohort(rows, titles) for rows in (self.clean_expert, self.clean_worker)]
+        df = master.task_master(self.clean_tasks, rollups.expert_rollup(ratings[0]), rollups.worker_rollup(ratings[1]))
+        return self._store(df, "full_master")
+
+    def release_masters(self, until: str) -> DataFrame:
+        """The task masters of the release with ratings received before ``until`` and of the full one."""
+        is_early = F.col("received_at") < F.lit(until).cast(self.cohort_worker.schema["received_at"].dataType)
+        df = releases.release_masters(self.cohort_tasks, self.cohort_expert, self.cohort_worker, is_early)
+        return self._store(df, f"release_masters_{until[:10]}")
+
     @cached_property
     def worker_level(self) -> DataFrame:
         return master.worker_level(self.cohort_worker, self.clean_profiles)

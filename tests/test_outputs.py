@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from taskpilot.operators import cohort
+from taskpilot.operators import cohort, quarantine
 from taskpilot.plans import jobs
 from taskpilot.sources import csv as csv_io
 from taskpilot.sources import stage_store
@@ -82,3 +82,20 @@ def test_cohort_of_a_table_without_codes(spark):
     assert [r.task_id for r in cohort.cohort_tasks(tasks).collect()] == [1]
     coded = tasks.withColumn("soc_code", F.lit("29-1141.00"))
     assert cohort.cohort_tasks(coded).isEmpty()
+
+
+def test_quarantine_keeps_every_row_and_counts_problems(spark, tmp_path):
+    folder = data_dir("odd")
+    out = jobs.quarantine_ratings(spark, folder, str(tmp_path))
+    failing = spark.read.parquet(out.quarantine)
+    counts = {(r.source, r.problem): r.rows for r in spark.read.parquet(out.problem_counts).collect()}
+    for source in ("expert_ratings", "worker_desires"):
+        raw = spark.read.parquet(f"{folder}/{source}.parquet")
+        stored = spark.read.parquet(getattr(out, source))
+        passed = stored.where("NOT failed").select(*raw.columns)
+        assert stored.select(*raw.columns).exceptAll(raw).isEmpty() and raw.count() == stored.count() == counts[source, "rows"]
+        assert passed.count() == counts[source, "passed"]
+        mine = failing.where(F.col("source") == source)
+        assert mine.count() == counts[source, "rows"] - counts[source, "passed"]
+        for problem in quarantine.PROBLEMS:
+            assert mine.where(F.col("problems").contains(problem)).count() == counts[source, problem]
