@@ -64,45 +64,59 @@ def row_mean(cols: Sequence[Column]) -> Column:
     return F.when(count > 0, total / count)
 
 
-def friction_components(scoreable: DataFrame, invert_security: bool = True, groups: Sequence[str] = ()) -> DataFrame:
-    """Add the raw and the four normalised resistance components.
-
-    Min-max scaling uses the population's non-NULL min and max (one
-    aggregate for all four); a column whose values are all equal or all NULL
-    gives 0.5 on every row, NULL rows included.
-    """
+# What each component is scaled from.
+COMPONENT_SOURCES = {
+    "gap": "_gap_pos",
+    "security": "worker_job_security",
+    "enjoyment": "worker_enjoyment",
+    "agency": "agency_raw",
+}
+BOUNDS = (*[f"_lo_{k}" for k in COMPONENT_SOURCES], *[f"_hi_{k}" for k in COMPONENT_SOURCES])
+
+
+def raw_components(scoreable: DataFrame) -> DataFrame:
+    """Add ``gap_raw``, ``agency_raw`` and ``_gap_pos``, the gap without its sign."""
     shares = [F.col(f"share_agency_{r}") for r in S.AGENCY_RESISTANCE_REASONS]
-    base = scoreable.withColumns(
+    return scoreable.withColumns(
         {"gap_raw": F.col("expert_capacity") - F.col("worker_desire"), "agency_raw": row_mean(shares)}
     ).withColumn("_gap_pos", F.when(F.col("gap_raw").isNotNull(), F.greatest(F.col("gap_raw"), F.lit(0.0))))
-    sources = {
-        "gap": "_gap_pos",
-        "security": "worker_job_security",
-        "enjoyment": "worker_enjoyment",
-        "agency": "agency_raw",
-    }
-    stats = base.groupBy(*groups).agg(
-        *[F.min(c).alias(f"_lo_{k}") for k, c in sources.items()],
-        *[F.max(c).alias(f"_hi_{k}") for k, c in sources.items()],
+
+
+def component_bounds(raw: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The smallest and largest non-NULL value behind each component, as ``BOUNDS``."""
+    return raw.groupBy(*groups).agg(
+        *[F.min(c).alias(f"_lo_{k}") for k, c in COMPONENT_SOURCES.items()],
+        *[F.max(c).alias(f"_hi_{k}") for k, c in COMPONENT_SOURCES.items()],
     )
 
+
+def scale_components(bounded: DataFrame, invert_security: bool = True) -> DataFrame:
+    """The four components of raw rows that have ``BOUNDS`` beside them."""
+
     def mm(k: str) -> Column:
-        lo, hi, v = F.col(f"_lo_{k}"), F.col(f"_hi_{k}"), F.col(sources[k])
+        lo, hi, v = F.col(f"_lo_{k}"), F.col(f"_hi_{k}"), F.col(COMPONENT_SOURCES[k])
         return F.when(lo.isNull() | hi.isNull() | (hi == lo), F.lit(0.5)).otherwise((v - lo) / (hi - lo))
 
     security = (F.lit(1.0) - mm("security")) if invert_security else mm("security")
-    return (
-        with_statistics(base, stats, groups)
-        .withColumns(
-            {
-                "gap_component": mm("gap"),
-                "security_component": security,
-                "enjoyment_component": mm("enjoyment"),
-                "agency_component": mm("agency"),
-            }
-        )
-        .drop("_gap_pos", *[f"_lo_{k}" for k in sources], *[f"_hi_{k}" for k in sources])
-    )
+    return bounded.withColumns(
+        {
+            "gap_component": mm("gap"),
+            "security_component": security,
+            "enjoyment_component": mm("enjoyment"),
+            "agency_component": mm("agency"),
+        }
+    ).drop("_gap_pos", *BOUNDS)
+
+
+def friction_components(scoreable: DataFrame, invert_security: bool = True, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the raw and the four normalised resistance components.
+
+    Min-max scaling uses the population's non-NULL min and max (one
+    aggregate for all four); a column whose values are all equal or all NULL
+    gives 0.5 on every row, NULL rows included.
+    """
+    raw = raw_components(scoreable)
+    return scale_components(with_statistics(raw, component_bounds(raw, groups), groups), invert_security)
 
 
 def weighted_sum(weights: Sequence[float], skip_null: bool) -> Column:
@@ -136,21 +150,28 @@ def red_threshold(scored: DataFrame, q: float = S.RED_FLAG_QUANTILE, groups: Seq
     return quantile_row(scored, "friction_score", [q], ["_red_q"], groups)
 
 
-def friction_score(
-    components: DataFrame, weights: Sequence[float] = S.FRICTION_WEIGHTS, groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``friction_score`` (0-100, 2 decimals, halves to even), ``main_reason`` and ``risk_flag``."""
-    scored = components.withColumns(
+def weigh_components(components: DataFrame, weights: Sequence[float] = S.FRICTION_WEIGHTS) -> DataFrame:
+    """Add ``friction_score`` (0-100, 2 decimals, halves to even) and ``main_reason``."""
+    return components.withColumns(
         {
             "friction_score": round_half_even(weighted_sum(weights, skip_null=True) * F.lit(100.0), 2),
             "main_reason": main_reason(weights),
         }
     )
-    return (
-        with_statistics(scored, red_threshold(scored, groups=groups), groups)
-        .withColumn("risk_flag", F.when(F.col("friction_score") >= F.col("_red_q"), "red").otherwise("green"))
-        .drop("_red_q")
-    )
+
+
+def flag_scores(scored: DataFrame) -> DataFrame:
+    """Add ``risk_flag`` to scores that have the cut-off ``_red_q`` beside them."""
+    flag = F.when(F.col("friction_score") >= F.col("_red_q"), "red").otherwise("green")
+    return scored.withColumn("risk_flag", flag).drop("_red_q")
+
+
+def friction_score(
+    components: DataFrame, weights: Sequence[float] = S.FRICTION_WEIGHTS, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``friction_score``, ``main_reason`` and ``risk_flag``."""
+    scored = weigh_components(components, weights)
+    return flag_scores(with_statistics(scored, red_threshold(scored, groups=groups), groups))
 
 
 def friction_scores(master: DataFrame, invert_security: bool = True, groups: Sequence[str] = ()) -> DataFrame:

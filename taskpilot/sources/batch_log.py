@@ -1,7 +1,8 @@
 """Tables that a stream keeps current by appending what each micro-batch adds.
 
-A batch writes only its own rows, so its cost follows the batch and not the
-table.  Batches are kept in epochs of ``fold_every``; the first batch of an epoch
+A batch writes only its own rows.  With ``buckets``, rows are dealt to folders by
+their key, and a batch that reads the log opens only the buckets it touches, so
+its cost follows the batch and not the table.  Batches are kept in epochs of ``fold_every``; the first batch of an epoch
 starts from one folded copy of everything before it, so a reader opens one epoch
 only.  Every attempt to write has its own folder, and only complete ones count: a
 batch that died while writing is written again, and one that is there is skipped.
@@ -10,25 +11,40 @@ batch that died while writing is written again, and one that is there is skipped
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .stage_store import complete_folders, folder_names
 
-BATCH = "_batch"
+BATCH, BUCKET = "_batch", "_bucket"
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows of table ``root``, tagged with their batch; ``fold`` brings them down to one row for each key."""
+    """Rows of table ``root``, tagged with their batch; ``fold`` brings them down to one row for each key.
+
+    A log with ``buckets`` declares its ``schema``, as a bucket that nothing was dealt to has no file.
+    """
 
     spark: SparkSession
     root: str
     fold: Callable[[DataFrame], DataFrame]
     fold_every: int = 32
+    buckets: int = 0
+    key: str = "task_id"
+    schema: str = ""
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.hash(F.col(self.key)), F.lit(self.buckets))
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets of ``rows``: at most ``buckets`` numbers."""
+        return [r[0] for r in rows.select(self.bucket()).distinct().collect()]
 
     def _epoch(self, number: int) -> str:
         return f"{self.root.rstrip('/')}/epoch-{number:012d}"
@@ -44,7 +60,23 @@ class BatchLog:
         return []
 
     def _write(self, rows: DataFrame, epoch: int, label: str) -> None:
-        rows.write.mode("errorifexists").parquet(f"{self._epoch(epoch)}/{label}-{uuid.uuid4().hex[:12]}")
+        path = f"{self._epoch(epoch)}/{label}-{uuid.uuid4().hex[:12]}"
+        if self.buckets:
+            dealt = rows.withColumn(BUCKET, self.bucket()).repartition(BUCKET)
+            dealt.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        else:
+            rows.write.mode("errorifexists").parquet(path)
+
+    def _read(self, parts: list[str], only: Collection[int] | None = None) -> DataFrame:
+        if not self.buckets:
+            return self.spark.read.parquet(*parts)
+        if only is not None:
+            wanted = {f"{BUCKET}={b}" for b in only}
+            parts = [f"{p}/{n}" for p in parts for n in folder_names(self.spark, p) if n in wanted]
+        schema = StructType.fromDDL(self.schema).add(BATCH, "long")
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*parts)
 
     def has_batch(self, batch_id: int) -> bool:
         there = complete_folders(self.spark, self._epoch(batch_id // self.fold_every))
@@ -61,17 +93,17 @@ class BatchLog:
         if not complete_folders(self.spark, self._epoch(epoch)):
             earlier = self._newest(before=epoch)
             if earlier:
-                folded = self.fold(self.spark.read.parquet(*earlier))
+                folded = self.fold(self._read(earlier))
                 self._write(folded.withColumn(BATCH, F.lit(epoch * self.fold_every - 1).cast("long")), epoch, "before")
         self._write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), epoch, f"batch-{batch_id:012d}")
 
-    def rows(self) -> DataFrame:
-        """What was appended since the last fold, and the folded rows before it."""
+    def rows(self, only: Collection[int] | None = None) -> DataFrame:
+        """What was appended since the last fold, and the folded rows before it; of the buckets ``only``, if given."""
         parts = self._newest()
         if not parts:
             raise FileNotFoundError(f"nothing is stored under {self.root}")
-        return self.spark.read.parquet(*parts)
+        return self._read(parts, only)
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self.fold(self.rows())
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now; of the buckets ``only``, if given."""
+        return self.fold(self.rows(only))

@@ -14,10 +14,13 @@ Means are derived from the stored sums, so late rows are simply added.
 A batch that re-runs after a failure finds what it has stored and does
 not add it again.  The task master is kept the same way: a batch appends
 new rows for the tasks it touched, and the newest row of a task counts.
+Stored rows are dealt to buckets by task, and a batch reads only the buckets
+of its tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,10 @@ from ..operators import cleaning, cohort, master
 from ..sources.batch_log import BATCH, BatchLog
 
 
+# Folders that the stored rows of tasks are dealt to; fixed for the life of a stored state.
+TASK_BUCKETS = 16
+
+
 # partial sums ----------------------------------------------------------------------
 
 
@@ -81,12 +88,25 @@ def worker_rollup_from_sums(state: DataFrame) -> DataFrame:
     return rollup_from_sums(state, S.WORKER_RATINGS, S.REASON_FLAGS, "worker", "n_workers")
 
 
-def sums_log(spark: SparkSession, root: str, name: str) -> BatchLog:
-    return BatchLog(spark, f"{root.rstrip('/')}/{name}", fold_sums)
+def sums_schema(ratings, flags=()) -> str:
+    """The columns of ``partial_sums``."""
+    names = ["task_id long", *[f"s_{r} double, c_{r} long" for r in ratings], *[f"t_{f} long, c_{f} long" for f in flags]]
+    return ", ".join([*names, "n long"])
+
+
+def expert_log(spark: SparkSession, root: str) -> BatchLog:
+    schema = sums_schema(S.EXPERT_RATINGS)
+    return BatchLog(spark, f"{root.rstrip('/')}/expert_sums", fold_sums, buckets=TASK_BUCKETS, schema=schema)
+
+
+def worker_log(spark: SparkSession, root: str) -> BatchLog:
+    schema = sums_schema(S.WORKER_RATINGS, S.REASON_FLAGS)
+    return BatchLog(spark, f"{root.rstrip('/')}/worker_sums", fold_sums, buckets=TASK_BUCKETS, schema=schema)
 
 
 def master_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root.rstrip('/')}/task_master", newest_rows)
+    path = f"{root.rstrip('/')}/task_master"
+    return BatchLog(spark, path, newest_rows, buckets=TASK_BUCKETS, schema=schemas.TASK_MASTER)
 
 
 # streams ---------------------------------------------------------------------------
@@ -140,7 +160,7 @@ def run_worker_rollup_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sums = partial_sums(batch, S.WORKER_RATINGS, S.REASON_FLAGS)
-        sums_log(batch.sparkSession, paths.state_root, "worker_sums").append(batch_id, sums)
+        worker_log(batch.sparkSession, paths.state_root).append(batch_id, sums)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -149,7 +169,7 @@ def run_worker_rollup_stream(
 
 def stored_worker_rollup(spark: SparkSession, state_root: str) -> DataFrame:
     """The current worker rollup from the stored partial sums."""
-    return worker_rollup_from_sums(sums_log(spark, state_root, "worker_sums").read())
+    return worker_rollup_from_sums(worker_log(spark, state_root).read())
 
 
 def run_master_refresh_stream(
@@ -159,12 +179,14 @@ def run_master_refresh_stream(
     clean_tasks: DataFrame,
     paths: StreamPaths,
     available_now: bool = True,
+    then: Callable[[SparkSession, int, DataFrame], None] | None = None,
 ):
     """Start one stream that keeps the stored task master current; returns the ``StreamingQuery``.
 
     Expert and worker rows share one query (tagged by kind), so a single
     writer keeps the master.  Each micro-batch appends its partial sums per
-    kind, then new master rows of exactly the tasks it touched.
+    kind, then new master rows of exactly the tasks it touched.  ``then``, if given,
+    is called with the session, the batch's number and the touched task ids.
     """
     cohort_tasks = cohort.cohort_tasks(clean_tasks)
     titles = cohort.cohort_titles(cohort_tasks)
@@ -187,11 +209,13 @@ def run_master_refresh_stream(
         try:
             ex = batch.where(F.col("kind") == "expert").select("task_id", "e.*")
             wk = batch.where(F.col("kind") == "worker").select("task_id", "w.*")
-            e_log = sums_log(sp, paths.state_root, "expert_sums")
-            w_log = sums_log(sp, paths.state_root, "worker_sums")
+            e_log, w_log = expert_log(sp, paths.state_root), worker_log(sp, paths.state_root)
             e_log.append(batch_id, partial_sums(ex, S.EXPERT_RATINGS))
             w_log.append(batch_id, partial_sums(wk, S.WORKER_RATINGS, S.REASON_FLAGS))
-            refresh_master(master_log(sp, paths.state_root), batch_id, cohort_tasks, e_log, w_log, batch.select("task_id").distinct())
+            touched = batch.select("task_id").distinct()
+            refresh_master(master_log(sp, paths.state_root), batch_id, cohort_tasks, e_log, w_log, touched)
+            if then:
+                then(sp, batch_id, touched)
         finally:
             batch.unpersist()
 
@@ -203,20 +227,21 @@ def run_master_refresh_stream(
 def refresh_master(
     log: BatchLog, batch_id: int, cohort_tasks: DataFrame, expert: BatchLog, worker: BatchLog, touched: DataFrame
 ) -> None:
-    """Append the master rows of ``touched`` tasks, computed from all sums so far.
+    """Append the master rows of ``touched`` tasks, computed from all their sums so far.
 
     The first batch appends a row for every cohort task (tasks without
     ratings get NULL rollups).
     """
     if log.has_batch(batch_id):
         return
-    tasks, expert_sums, worker_sums = cohort_tasks, expert.rows(), worker.rows()
+    buckets = log.touched(touched)
+    tasks, expert_sums, worker_sums = cohort_tasks, expert.rows(buckets), worker.rows(buckets)
     if not log.is_empty():
         tasks, expert_sums, worker_sums = (t.join(touched, "task_id", "left_semi") for t in (tasks, expert_sums, worker_sums))
     rollups = expert_rollup_from_sums(fold_sums(expert_sums)), worker_rollup_from_sums(fold_sums(worker_sums))
     log.append(batch_id, master.task_master(tasks, *rollups))
 
 
-def stored_master(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current stored task master."""
-    return master_log(spark, state_root).read()
+def stored_master(spark: SparkSession, state_root: str, only: Collection[int] | None = None) -> DataFrame:
+    """The current stored task master; of the buckets ``only``, if given."""
+    return master_log(spark, state_root).read(only)

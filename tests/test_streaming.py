@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from taskpilot import schemas
 from taskpilot import settings as S
-from taskpilot.operators import cleaning, cohort, rollups
+from taskpilot.operators import cleaning, cohort, friction, master, rollups
+from taskpilot.streaming import friction as fr
 from taskpilot.streaming import rollups as st
 
 from .helpers import normalise, spark_rows
@@ -83,3 +84,62 @@ def test_partial_sums_add_up(spark):
     assert set(S.REASON_FLAGS) <= {c[len("share_"):] for c in st.worker_rollup_from_sums(
         st.partial_sums(spark.createDataFrame([answer(1, "u", "R", 0, 1.0)], schemas.struct(schemas.WORKER_DESIRES)),
                         S.WORKER_RATINGS, S.REASON_FLAGS)).columns if c.startswith("share_")}
+
+
+def rating(task_id, user, day, capacity):
+    """A made-up expert rating with the raw expert_ratings layout."""
+    row = {f.name: None for f in schemas.struct(schemas.EXPERT_RATINGS).fields}
+    received = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+    row.update(task_id=task_id, occupation="Web Developers", user_id=user, date="2024/1/2", capacity=capacity, received_at=received)
+    return tuple(row.values())
+
+
+def test_friction_stream_follows_bounds_and_survives_restarts(spark, tmp_path):
+    """After every delivery the stored scores are those of all rows so far."""
+    layout = schemas.struct(schemas.TASK_STATEMENTS)
+    rows = [{"task_id": i, "soc_code": "15-1254.00", "occupation": "Web Developers", "task": f"Task {i}"} for i in range(1, 31)]
+    tasks = cleaning.clean_tasks(spark.createDataFrame([tuple(r.get(f.name) for f in layout.fields) for r in rows], layout))
+    schema = {"expert": schemas.struct(schemas.EXPERT_RATINGS), "worker": schemas.struct(schemas.WORKER_DESIRES)}
+    deliveries = [
+        ([rating(i, "e1", 0, 1.0 + i % 4) for i in range(1, 25)], [answer(i, "u1", f"R_{i}", 0, 2.0 + i % 3) for i in range(1, 21)]),
+        # one task only, within the bounds
+        ([], [answer(3, "u2", "R_a", 1, 3.0)]),
+        # a copy, a late answer that widens the gap's bounds, and the first answer about another task
+        ([rating(4, "e1\t", 0, 1.0), rating(7, "e2", 2, 5.0)], [answer(7, "u3", "R_b", -90, 1.0), answer(24, "u4", "R_c", 2, 5.0)]),
+        # nothing new for the cohort
+        ([], [answer(3, "u2", "R_a", 1, 3.0)]),
+    ]
+    paths = st.StreamPaths(str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    so_far = {"expert": [], "worker": []}
+    for n, delivery in enumerate(deliveries):
+        streams = {}
+        for kind, new in zip(("expert", "worker"), delivery, strict=True):
+            so_far[kind] += new
+            spark.createDataFrame(new, schema[kind]).coalesce(1).write.parquet(str(tmp_path / kind / str(n)))
+            streams[kind] = spark.readStream.schema(schema[kind]).option("recursiveFileLookup", True).parquet(str(tmp_path / kind))
+        fr.run_friction_refresh_stream(spark, streams["expert"], streams["worker"], tasks, paths).awaitTermination()
+        expert = cleaning.clean_expert_ratings(spark.createDataFrame(so_far["expert"], schema["expert"]))
+        worker = cleaning.clean_worker_responses(spark.createDataFrame(so_far["worker"], schema["worker"]))
+        whole = master.task_master(tasks, rollups.expert_rollup(expert), rollups.worker_rollup(worker))
+        want = normalise(spark_rows(friction.friction_table(whole)))
+        assert normalise(spark_rows(fr.stored_friction(spark, paths.state_root))) == want
+
+    # A batch that died before its last tables were complete is done again from what it stored.
+    last = max(int(p.name.split("-")[1]) for p in (tmp_path / "state" / "friction_limits").glob("*/batch-*"))
+    for log in ("friction_limits", "friction_counts", "friction_scores"):
+        for done in (tmp_path / "state" / log).glob(f"*/batch-{last:012d}-*/_SUCCESS"):
+            done.unlink()
+    fr.refresh_friction(spark, paths.state_root, last, spark.createDataFrame([(3,)], "task_id long"))
+    assert normalise(spark_rows(fr.stored_friction(spark, paths.state_root))) == want
+
+
+def test_a_batch_for_one_task_opens_one_bucket(spark, tmp_path):
+    log = st.expert_log(spark, str(tmp_path))
+    for batch_id, ids in enumerate([range(200), range(5), [7]]):
+        rows = spark.createDataFrame([rating(i, "e", 0, 3.0) for i in ids], schemas.struct(schemas.EXPERT_RATINGS))
+        log.append(batch_id, st.partial_sums(rows, S.EXPERT_RATINGS))
+    touched = log.touched(spark.createDataFrame([(7,)], "task_id long"))
+    opened = log.rows(touched).inputFiles()
+    assert len(touched) == 1 and len(opened) >= 2 and all(f"_bucket={touched[0]}/" in f for f in opened)
+    assert {r.task_id: r.n for r in log.read(touched).collect()}[7] == 2
+    assert log.read().count() == 200
