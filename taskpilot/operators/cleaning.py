@@ -95,6 +95,13 @@ def clean_worker_responses(desires: DataFrame, dedup: bool = True) -> DataFrame:
     return out.dropDuplicates() if dedup else out
 
 
+def row_digests(columns: Sequence[str]) -> dict[str, Column]:
+    """Two 64-bit hashes that tell rows apart by all ``columns``."""
+    # The hashes pass over NULLs, so where these stand is hashed too.
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return {"_digest_1": F.xxhash64(*values), "_digest_2": F.xxhash64(F.lit(1), *values)}
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that is smallest in ``order``.
 

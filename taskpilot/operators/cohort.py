@@ -23,6 +23,15 @@ def cohort_tasks(
     return clean_tasks.where(F.col("soc_code").isin(list(codes)))
 
 
+def tasks_by_title(tasks: DataFrame, titles: DataFrame) -> DataFrame:
+    """Tasks whose occupation title is in the one column of ``titles``.
+
+    For task tables without occupation codes.  Titles are compared exactly after trimming.
+    """
+    listed = titles.toDF("_title").select(strip_ws(F.col("_title")).alias("_title"))
+    return tasks.join(listed, strip_ws(tasks["occupation"]) == listed["_title"], "left_semi")
+
+
 def cohort_titles(cohort: DataFrame) -> DataFrame:
     """Distinct occupation titles of the cohort tasks."""
     return cohort.select("occupation").where(F.col("occupation").isNotNull()).distinct()

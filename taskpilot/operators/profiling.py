@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Shor
 
 from .. import settings as S
 from ..functions.ranking import exact_quantiles
+from .cleaning import row_digests
 
 NUMERIC_TYPES = (LongType, IntegerType, ShortType, DoubleType, FloatType)
 
@@ -204,6 +205,11 @@ def output_invariants(roi: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """A digest of each distinct row: all that a count needs to shuffle."""
+    return df.select([c.alias(n) for n, c in row_digests(df.columns).items()]).distinct()
+
+
 def stage_row_audit(
     raw: dict[str, DataFrame],
     clean_tasks: DataFrame,
@@ -216,14 +222,16 @@ def stage_row_audit(
 ) -> DataFrame:
     """Row counts through preparation and scoring as ``(metric, value)`` rows.
 
+    ``clean_expert`` and ``clean_worker`` still hold repeated rows; distinct ones are counted by their digests.
+
     Each table contributes one aggregate row; the rows are combined by
     cross joins of one-row tables and stacked.
     """
     n = F.count(F.lit(1))
     parts = [raw[t].agg(n.alias(f"raw_rows_{t}")) for t in raw]
     parts += [
-        clean_expert.agg(n.alias("clean_rows_expert_ratings")),
-        clean_worker.agg(n.alias("clean_rows_worker_desires")),
+        distinct_rows(clean_expert).agg(n.alias("clean_rows_expert_ratings")),
+        distinct_rows(clean_worker).agg(n.alias("clean_rows_worker_desires")),
         profiles.agg(n.alias("profiles_kept")),
         clean_tasks.agg(
             F.count_if("wage_missing").alias("tasks_missing_wage"),

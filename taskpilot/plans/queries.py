@@ -427,8 +427,10 @@ def stage_row_audit(spark: SparkSession, folder: str) -> DataFrame:
         "worker_desires": wb.raw.worker_desires,
         "worker_metadata": wb.raw.worker_metadata,
     }
+    expert = cleaning.clean_expert_ratings(wb.raw.expert_ratings, dedup=False)
+    worker = cleaning.clean_worker_responses(wb.raw.worker_desires, dedup=False)
     return profiling.stage_row_audit(
-        raw, wb.clean_tasks, wb.clean_expert, wb.clean_worker, wb.clean_profiles, wb.task_master, wb.friction_table, wb.roi_table
+        raw, wb.clean_tasks, expert, worker, wb.clean_profiles, wb.task_master, wb.friction_table, wb.roi_table
     )
 
 

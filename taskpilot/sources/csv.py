@@ -8,7 +8,7 @@ reader can take one part or the whole folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,16 @@ def read_stage_csv(spark: SparkSession, path: str, ddl: str, repair_text: bool =
     return cast_to_stage(raw, ddl)
 
 
+def read_garbled_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Text columns of a stored export whose header and values may be mis-decoded (Windows-1252 mojibake).
+
+    ``columns`` maps each header, as it should read, to the column's name here; the file's columns
+    may stand in any order.  Empty fields are NULL, and all other text is kept as it is once repaired.
+    """
+    found = read_stage_csv(spark, path, ", ".join(f"`{header}` string" for header in columns), repair_text=True)
+    return found.toDF(*columns.values())
+
+
 def _csv_writer(df: DataFrame, path: str, header_bom: bool):
     out = df
     if header_bom and df.columns:

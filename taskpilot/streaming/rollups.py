@@ -123,9 +123,7 @@ def read_rating_stream(spark: SparkSession, path: str, table: str, max_files_per
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Rows equal in every column are kept once, across all batches."""
-    # The hashes pass over NULLs, so where these stand is hashed too.
-    values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
-    digests = {"_digest_1": F.xxhash64(*values), "_digest_2": F.xxhash64(F.lit(1), *values)}
+    digests = cleaning.row_digests(rows.columns)
     return rows.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
 
 

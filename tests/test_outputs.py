@@ -99,3 +99,19 @@ def test_quarantine_keeps_every_row_and_counts_problems(spark, tmp_path):
         assert mine.count() == counts[source, "rows"] - counts[source, "passed"]
         for problem in quarantine.PROBLEMS:
             assert mine.where(F.col("problems").contains(problem)).count() == counts[source, problem]
+
+
+def test_garbled_columns_are_found_by_their_repaired_names(spark, tmp_path):
+    """Columns in another order, and text that a careless reader would change."""
+    kept = ["NA", "None", " a, \"b\" \\ c\n d ", None]
+    garbled = "größe".encode().decode("cp1252")  # made up: read with the wrong encoding
+    rows = spark.createDataFrame([(t, str(i)) for i, t in enumerate(kept)], f"`{garbled}` string, id string")
+    path = csv_io.write_csv_bom(rows.coalesce(1), str(tmp_path / "t"))
+    got = csv_io.read_garbled_csv(spark, path, {"id": "id", "größe": "size"})
+    assert got.columns == ["id", "size"] and {r.id: r.size for r in got.collect()} == {str(i): t for i, t in enumerate(kept)}
+
+
+def test_tasks_by_title(spark):
+    tasks = spark.createDataFrame([(1, "Web Developers"), (2, " Web Developers"), (3, "web developers"), (4, None)], "task_id long, occupation string")
+    titles = spark.createDataFrame([("Web Developers\t",), ("Web Developers",), (None,)], "title string")
+    assert sorted(r.task_id for r in cohort.tasks_by_title(tasks, titles).collect()) == [1, 2]
