@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,58 +31,25 @@ def spearman(df: DataFrame, x: str, y: str, groups: Sequence[str] = ()) -> DataF
     return ranked.groupBy(*g).agg(pearson(f"{x}_rank", f"{y}_rank").alias("rho"), F.count(F.lit(1)).alias("n"))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """The regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
+# Points and weights of Gauss-Legendre quadrature on [-1, 1].
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
 def correlation_p_value(rho: float | None, n: int | None) -> float | None:
-    """Two-sided p-value of a correlation under Student's t with n - 2 degrees of freedom.
+    """Two-sided p-value of a correlation of ``n`` unrelated pairs.
 
-    With ``t = rho * sqrt(df / (1 - rho^2))`` the two-sided tail equals
-    ``I_{1 - rho^2}(df / 2, 1 / 2)``.
+    Without a relation, the angle whose sine is the correlation has a density in proportion
+    to ``cos(angle) ** (n - 3)``.  The p-value is the part of it beyond the given angle.
     """
     if rho is None or n is None or (isinstance(rho, float) and math.isnan(rho)) or n < 3:
         return None
-    r2 = min(rho * rho, 1.0)
-    return regularized_beta((n - 2) / 2.0, 0.5, 1.0 - r2)
+    power = n - 3
+    start = math.asin(min(abs(rho), 1.0))
+    # further out, the density is below exp(-40) of what it is at the start
+    half = (min(math.pi / 2, start + 9.0 / math.sqrt(power + 1)) - start) / 2
+    log_total = math.log(math.pi) / 2 + math.lgamma((power + 1) / 2) - math.lgamma(power / 2 + 1) - math.log(2)
+    density = np.exp(power * np.log(np.cos(start + half * (1 + _POINTS))) - log_total) if half > 0 else 0.0
+    return min(1.0, float(np.sum(_WEIGHTS * density) * half))
 
 
 @F.pandas_udf(DoubleType())
