@@ -74,8 +74,14 @@ def region_keys(own: np.ndarray, percent: int, classes: tuple[np.ndarray, np.nda
         at = np.concatenate([[0], np.searchsorted(own, edges), [n] if used == r else []]).astype(np.int64)
         content = sums[at[1:]] - sums[at[:-1]]
         label = np.arange(len(content), dtype=np.uint64) + np.uint64(c << 20)
-        found = mix(content + mix(label * np.uint64(0x9E3779B97F4A7C15)))
-        keys.append(found if r <= 3 else found[at[1:] > at[:-1]])
+        salt = mix(label * np.uint64(0x9E3779B97F4A7C15))
+        found = mix(content + salt)
+        filled = at[1:] > at[:-1]
+        keys.append(found if r <= 3 else found[filled])
+        if used == r > 3 and filled.sum() <= r - 2:
+            # Each filled region may hold a difference.  In one of them it is a single hash, so leave out each in turn.
+            region = np.repeat(np.arange(r), np.diff(at))
+            keys.append(mix(content[region] - mix(own) + salt[region]))
     return np.concatenate(keys)
 
 
@@ -180,6 +186,9 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     Rows without a key can't be told apart, so they all stay.  Of a group's rows that share the kept key, one
     stays.  Rows are told apart by key and text, so unrelated texts with the same key do not affect each other.
     """
+    # numbered, so that no column of ``docs`` has a name that is used here
+    columns, docs = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    key, text = (f"c{columns.index(c)}" for c in (key, text))
     names = {"_id": F.col(key), "_hash": F.xxhash64(text)}
     linked = materialize(link_documents(docs, names, width, percent, key, text, with_root=True), "linked-documents")
     same = (F.col(key) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
@@ -192,11 +201,11 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     again = first.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.min("_hash").alias("_kept")).where("n > 1")
     again = materialize(again, "repeated-keys")
     if again.isEmpty():
-        return rest
+        return rest.toDF(*columns)
     match = [F.col(f"f.{c}").eqNullSafe(F.col(f"a.{c}")) for c in group]
     members = first.alias("f").join(again.alias("a"), match).select("f._id", "f._hash").distinct()
     members = materialize(members, "repeated-rows")
     once = rest.join(_small(members), same, "left_anti")
     kept = again.select("_id", F.col("_kept").alias("_hash"))
     one = rest.join(_small(kept), same, "left_semi").withColumn("_text_hash", F.xxhash64(text))
-    return once.unionByName(one.dropDuplicates([key, "_text_hash"]).drop("_text_hash"))
+    return once.unionByName(one.dropDuplicates([key, "_text_hash"]).drop("_text_hash")).toDF(*columns)

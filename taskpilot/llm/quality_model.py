@@ -100,7 +100,6 @@ def text_measures(block: TextBlock) -> dict[str, np.ndarray]:
 
 def _labelled_features(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int):
     """Sparse features of at most ``rows`` labelled texts, ordered by a hash of the key."""
-    order = F.xxhash64(F.col(key).cast("string"))
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
     sample = known.agg(F.max(F.col(label).cast("int")).alias("_label"))
     sample = sample.orderBy(F.xxhash64(F.col("_key").cast("string")), "_key").limit(rows)
@@ -116,9 +115,10 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, key: str, text: str,
         return numbers, [np.concatenate(v).astype(np.float32).tobytes() for _, v in own]
 
     # at most ``rows`` keys and labels are broadcast
-    rows_in = docs.join(F.broadcast(sample), F.col(key) == F.col("_key"))
-    keep = {"order": order, "label": F.col("_label")}
-    found = add_text_columns(rows_in, text, keep, "features binary, shares binary", sparse)
+    texts = docs.select(F.col(key).alias("_of"), F.col(text).alias("_text"))
+    rows_in = texts.join(F.broadcast(sample), F.col("_of") == F.col("_key"))
+    keep = {"order": F.xxhash64(F.col("_of").cast("string")), "label": F.col("_label")}
+    found = add_text_columns(rows_in, "_text", keep, "features binary, shares binary", sparse)
     return found.limit(2 * rows).toArrow().sort_by([("order", "ascending"), ("features", "ascending")])
 
 

@@ -10,7 +10,7 @@ documents of a length are taken follows a seeded hash.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from .text_columns import add_text_columns
 
 MAX_SOURCES = 100_000
 MAX_COPIES = 2
-EXACT_WORDS = 1 << 16  # of a budget, so many words are fitted by the knapsack
+EXACT_WORDS = 1 << 16  # of a budget, at least so many words are fitted by the knapsack
 BUCKET_ROWS = 1_000
 _CELL = ["_source", "_no_source", "size"]
 
@@ -55,17 +55,31 @@ def source_targets(sizes: dict, weights: tuple, share: float, most: int = MAX_CO
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take, so that their words come as near below ``budget`` as possible."""
+    """How many documents of each length to take, so that their words come as near below ``budget`` as possible.
+
+    Every length gives its share first.  If what is left can't be filled, as after the shares of
+    short documents there is no room for a long one, the shares leave more to the knapsack.
+    """
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
-    share = budget / total * counts
+    taken = fit_shares(lengths, counts, budget, budget / total * counts)
+    if lengths @ taken < budget:
+        room = max(EXACT_WORDS, 2 * int(lengths.max()))
+        freer = fit_shares(lengths, counts, budget, max(0, budget - room) / total * counts)
+        if lengths @ freer > lengths @ taken:
+            return freer
+    return taken
+
+
+def fit_shares(lengths: np.ndarray, counts: np.ndarray, budget: int, share: np.ndarray) -> np.ndarray:
+    """``share`` documents of each length, rounded down, and what a bounded knapsack adds to them within ``budget``."""
     taken = np.floor(share).astype(np.int64)
     rest = budget - int(lengths @ taken)
     # one more of the lengths that lost most by rounding, while much is left
     order = np.argsort(taken - share, kind="stable")
     order = order[(taken < counts)[order] & (lengths > 0)[order]]
-    more = order[np.cumsum(lengths[order]) <= rest - EXACT_WORDS]
+    more = order[np.cumsum(lengths[order]) <= rest - max(EXACT_WORDS, budget - int(lengths @ share))]
     taken[more] += 1
     rest -= int(lengths[more].sum())
     # bounded knapsack: bit w of ``reach`` says whether w words can be had
@@ -113,15 +127,15 @@ def plan_mix(sized: DataFrame, source: str, order: str, weights: tuple, share: f
     ]
     by_source = spark.createDataFrame(table, "_source string, _no_source boolean, source_size long, target double, copies int")
 
-    def choose(part: pd.DataFrame) -> pd.DataFrame:
+    def choose(part: pa.Table) -> pa.Table:
         # one row for each distinct length of the source
-        part = part.sort_values("size")
-        left = part["target"].iloc[0] - part["copies"].iloc[0] * part["source_size"].iloc[0]
-        part["take"] = fit_budget(part["size"].to_numpy(), part["n"].to_numpy(), round(left))
-        return part
+        part = part.sort_by("size")
+        target, copies, words = (part[c][0].as_py() for c in ("target", "copies", "source_size"))
+        take = fit_budget(part["size"].to_numpy(), part["n"].to_numpy(), round(target - copies * words))
+        return part.set_column(part.column_names.index("take"), "take", pa.array(take, pa.int64()))
 
     joined = cells.join(F.broadcast(by_source), ["_source", "_no_source"]).withColumn("take", F.lit(0).cast("long"))
-    plan = materialize(joined.groupBy("_source", "_no_source").applyInPandas(choose, joined.schema), "mix-plan")
+    plan = materialize(joined.groupBy("_source", "_no_source").applyInArrow(choose, joined.schema), "mix-plan")
     # the take-th smallest hash of each cell: first its bucket of hashes, then the hash within
     split = plan.where((F.col("take") > 0) & (F.col("take") < F.col("n"))).select(*_CELL, "n", "take")
     unit = F.col("_order") / F.lit(2.0**64) + 0.5

@@ -2,13 +2,15 @@
 
 Texts are taken in blocks of equal bytes and split where no token can span:
 before white space that a visible character follows, and between ASCII
-letters and ASCII punctuation.  Each distinct piece is encoded once for each
+letters and ASCII punctuation.  The tokenizer's special strings stay whole, with any white
+space before them.  Each distinct piece is encoded once for each
 worker by the tokenizer itself, so frequent words cost one lookup.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -17,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from .text_arrays import LETTER, WHITE, TextBlock, hash_spans, row_sums
 from .text_columns import add_text_columns
 
-MAX_PIECES = 1_000_000
+# What a worker remembers at most; beyond either, it starts anew.
+MAX_PIECES = 300_000
+MAX_IDS = 3_000_000
 ENCODED_BYTES = 1 << 20  # texts encoded at a time
 
 # First bytes of the UTF-8 forms of white space beyond ASCII.
@@ -37,8 +41,8 @@ _ENDS[LETTER] = False
 _ENDS[_BAR] = False
 
 
-def piece_starts(block: TextBlock) -> np.ndarray:
-    """Where pieces start that encode as they do inside their text."""
+def piece_starts(block: TextBlock, special: re.Pattern | None = None) -> np.ndarray:
+    """Where pieces start that encode as they do inside their text; ``special`` matches the tokenizer's special strings."""
     b = block.data
     cut = np.zeros(len(b), bool)
     if len(b) > 1:
@@ -48,6 +52,12 @@ def piece_starts(block: TextBlock) -> np.ndarray:
     # the last byte of a text has no follower there
     last = edges[edges > 0] - 1
     cut[last] &= ~WHITE[b[last]]
+    # White space before a special string is encoded as at the end of a text: all at once.
+    found = [m.span() for m in special.finditer(b)] if special else []
+    for start, end in found:
+        if np.searchsorted(edges, start, "right") == np.searchsorted(edges, end - 1, "right"):
+            cut[max(start - 1, 0) : end] = False
+            cut[start] = True
     cut[edges] = True
     return np.flatnonzero(cut)
 
@@ -62,6 +72,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        strings = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, sorted(strings, key=len, reverse=True)))) if strings else None
         self.clear()
 
     def clear(self) -> None:
@@ -70,9 +82,9 @@ class PieceEncoder:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For the block's pieces: each piece's place in ``first``; ``first`` and ``ids``; each text's first piece."""
-        if len(self.keys) > MAX_PIECES:
+        if len(self.keys) > MAX_PIECES or len(self.ids[0]) > MAX_IDS:
             self.clear()
-        starts = piece_starts(block)
+        starts = piece_starts(block, self.special)
         ends = np.append(starts[1:], len(block.data))
         distinct, example, which = np.unique(
             hash_spans(block.data, starts, ends), return_index=True, return_inverse=True

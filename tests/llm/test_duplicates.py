@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taskpilot.llm import jaccard_join, repeated_text, spot_signatures
+from taskpilot.llm import jaccard_join, quality_model, repeated_text, spot_signatures
 from taskpilot.llm.graph import connected_components
 from taskpilot.llm.signature_tree import SignatureTree
 from taskpilot.llm.suffix_array import suffix_array
@@ -168,3 +168,24 @@ def test_empty_tables(spark):
     assert jaccard_join.link_documents(none, ids()).count() == 0
     assert repeated_text.remove_repeats(none, ids()).count() == 0
     assert spot_signatures.fingerprint_documents(none).count() == 0
+
+
+def test_linked_sets_share_a_key():
+    """Small sets at the edge of a similarity of 0.8, of the shapes that leave most regions empty."""
+    r = np.random.default_rng(1)
+    classes = jaccard_join._classes(80)
+    for common, a, b in [(12, 1, 2), (12, 0, 3), (16, 1, 3), (8, 1, 1), (30, 3, 4)] * 3000:
+        hashes = r.integers(0, 2**64, common + a + b, dtype=np.uint64)
+        one, other = np.sort(hashes[: common + a]), np.sort(np.append(hashes[:common], hashes[common + a :]))
+        assert set(jaccard_join.region_keys(one, 80, classes).tolist()) & set(jaccard_join.region_keys(other, 80, classes).tolist())
+
+
+def test_columns_named_like_those_used_inside(spark):
+    texts = [" ".join(f"w{i * j}" for j in range(30)) for i in range(1, 30)] * 2
+    rows = [(i, t, 1, 2, "3", "4", 5) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _hash int, _key string, _label string, set_hash long")
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(29))
+    labels = spark.createDataFrame([(i, i % 2, 1) for i in range(50)], "doc_id long, quality int, _key int")
+    model = quality_model.train_quality_model(docs, labels)
+    assert quality_model.judge_quality(docs, model, {c: docs[c] for c in docs.columns}).count() == len(texts)

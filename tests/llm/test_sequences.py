@@ -40,6 +40,17 @@ def test_token_counts_equal_the_tokenizer(spark, name):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), len(plain.encode(text, add_special_tokens=False).ids)), text[:80]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_before_special_strings(spark, name):
+    """Made-up texts full of white space, special strings and parts of them."""
+    path, plain = tokenizer(name)
+    r = random.Random(8)
+    parts = ["<|endoftext|>", "<|endoftext", "|>", "<|startoftext|>", "\n", " ", "\t", "a", "two", ".", "é", "\u3000"]
+    texts = ["one\n\n<|endoftext|>two", *["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(3000)]]
+    for row in token_counts.count_tokens(documents(spark, texts), path, ids()).collect():
+        assert row.n_tokens == len(plain.encode(texts[row.doc_id], add_special_tokens=False).ids), texts[row.doc_id]
+
+
 def test_packed_pieces_hold_all_ids(spark):
     path, plain = tokenizer("word_bpe_49k.json")
     texts = made_up_texts()
@@ -91,6 +102,21 @@ def test_budgets_are_met_exactly():
         assert budget - 3 <= lengths @ taken <= budget or budget < 400
 
 
+def test_budgets_are_as_near_as_can_be():
+    """Small sources, half of them with one very long document, against every sum of their lengths."""
+    r = np.random.default_rng(4)
+    for i in range(300):
+        lengths = np.unique(np.append(r.integers(0, 60, 5), [500] if i % 2 else []))
+        counts = np.where(lengths == 500, 1, r.integers(1, 11, len(lengths)))
+        sums = {0}
+        for length, n in zip(lengths.tolist(), counts.tolist(), strict=True):
+            sums = {s + length * k for s in sums for k in range(n + 1)}
+        budget = int(r.integers(0, lengths @ counts + 1))
+        taken = source_mix.fit_budget(lengths, counts, budget)
+        assert (taken >= 0).all() and (taken <= counts).all()
+        assert lengths @ taken == max(s for s in sums if s <= budget)
+
+
 def test_mix_of_odd_documents(spark, monkeypatch):
     monkeypatch.setattr(source_mix, "BUCKET_ROWS", 2)
     texts = made_up_texts() + ["one two three"] * 40
