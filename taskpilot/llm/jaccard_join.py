@@ -78,7 +78,8 @@ def region_keys(own: np.ndarray, percent: int, classes: tuple[np.ndarray, np.nda
         found = mix(content + salt)
         filled = at[1:] > at[:-1]
         keys.append(found if r <= 3 else found[filled])
-        if used == r > 3 and filled.sum() <= r - 2:
+        most = min(100 * n // percent, int(low[c + 1]) - 1)  # size of the largest set of this class that can be linked
+        if used == r > 3 and filled.sum() <= (n + most) * (100 - percent) // (100 + percent):
             # Each filled region may hold a difference.  In one of them it is a single hash, so leave out each in turn.
             region = np.repeat(np.arange(r), np.diff(at))
             keys.append(mix(content[region] - mix(own) + salt[region]))

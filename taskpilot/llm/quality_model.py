@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +123,14 @@ def _labelled_features(docs: DataFrame, labels: DataFrame, key: str, text: str,
     return found.limit(2 * rows).toArrow().sort_by([("order", "ascending"), ("features", "ascending")])
 
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all values of a binary column, read where they are."""
+    values = column.combine_chunks()
+    _, places, data = values.buffers()
+    places = np.frombuffer(places, np.int32)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data[int(places[0]) : int(places[-1])], kind)
+
+
 def _fit(index, shares, row, y, rounds: int = 80, rate: float = 0.15, decay: float = 1e-4):
     """Full-batch logistic regression with Adam steps."""
     w, b = np.zeros(2 * BUCKETS), 0.0
@@ -166,17 +175,18 @@ def train_quality_model(
     y = (table.column("label").to_numpy() > 0).astype(float)
     if min(y.sum(), len(y) - y.sum()) < 2:
         return QualityModel(np.zeros(2 * BUCKETS), 0.0, 30.0)
-    numbers = table.column("features").to_pylist()
-    row = np.repeat(np.arange(len(y)), [len(f) // 4 for f in numbers])
-    index = np.frombuffer(b"".join(numbers), np.int32)
-    shares = np.frombuffer(b"".join(table.column("shares").to_pylist()), np.float32)
-    del numbers, table
+    sizes = pc.binary_length(table.column("features")).to_numpy() // 4
+    row = np.repeat(np.arange(len(y), dtype=np.int32), sizes)
+    index, shares = _joined(table.column("features"), np.int32), _joined(table.column("shares"), np.float32)
+    del table
     held = np.zeros(len(y), bool)
     for kind in (0, 1):
         held[np.flatnonzero(y == kind)[::5]] = True
     used = ~held[row]
     w = _fit(index[used], shares[used], (np.cumsum(~held) - 1)[row[used]], y[~held])
     z = np.bincount(row, w[index] * shares, minlength=len(y))
+    del index, shares
+    pa.default_memory_pool().release_unused()
     return QualityModel(w, *_calibrate(z[held], y[held]))
 
 

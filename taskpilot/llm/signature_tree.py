@@ -22,10 +22,13 @@ class SignatureTree:
         self.order, self.sets, self.percent = order, [sets[i] for i in order], percent
         self.size = np.array([len(s) for s in self.sets], np.int64)
         width = 1 << max(9, min(14, int(8 * self.size.max(initial=1)).bit_length()))
-        bits = np.zeros((len(sets), width), bool)
+        self.bits = np.zeros((len(sets), width // 64), np.uint64)
+        bits = np.zeros(width, bool)
         for i, s in enumerate(self.sets):
-            bits[i, (s % np.uint64(width)).astype(np.int64)] = True
-        self.bits = np.packbits(bits, axis=1).view(np.uint64)
+            places = (s % np.uint64(width)).astype(np.int64)
+            bits[places] = True
+            self.bits[i] = np.packbits(bits).view(np.uint64)
+            bits[places] = False
         # tokens that share a bit with another of their set
         self.hidden = self.size - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
         self.group = np.arange(len(sets))

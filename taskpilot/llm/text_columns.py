@@ -57,5 +57,7 @@ def add_text_columns(
             if parts[0]:
                 arrays = [pa.concat_arrays(p).cast(k) for p, k in zip(parts, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[own:], *arrays], names=schema.names)
+        # workers live on, and their memory counts
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
