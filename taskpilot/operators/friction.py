@@ -90,12 +90,15 @@ def component_bounds(raw: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def scale_components(bounded: DataFrame, invert_security: bool = True) -> DataFrame:
-    """The four components of raw rows that have ``BOUNDS`` beside them."""
+def scale_components(bounded: DataFrame, invert_security: bool = True, equal_within: float = 0.0) -> DataFrame:
+    """The four components of raw rows that have ``BOUNDS`` beside them.
+
+    Values no further apart than ``equal_within`` count as all equal.
+    """
 
     def mm(k: str) -> Column:
         lo, hi, v = F.col(f"_lo_{k}"), F.col(f"_hi_{k}"), F.col(COMPONENT_SOURCES[k])
-        return F.when(lo.isNull() | hi.isNull() | (hi == lo), F.lit(0.5)).otherwise((v - lo) / (hi - lo))
+        return F.when(lo.isNull() | hi.isNull() | (hi - lo <= F.lit(equal_within)), F.lit(0.5)).otherwise((v - lo) / (hi - lo))
 
     security = (F.lit(1.0) - mm("security")) if invert_security else mm("security")
     return bounded.withColumns(

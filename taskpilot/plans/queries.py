@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..operators import (
+    adjustment,
     cleaning,
     cohort,
+    comments,
     friction,
     portfolio,
     profiling,
@@ -23,6 +25,7 @@ from ..operators import (
     rules,
     segments,
     sensitivity,
+    waves,
 )
 from ..session import checkpoint_root, materialize, new_output_dir
 from ..sources import csv as csv_io
@@ -384,6 +387,27 @@ def ols_trend(spark: SparkSession, folder: str) -> DataFrame:
     return sensitivity.ols_trend(wb.task_master, wb.friction_table)
 
 
+# rollout and evidence --------------------------------------------------------------
+
+
+def deployment_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Rollout waves of tasks by automation worth and worker resistance."""
+    wb = _wb(spark, folder)
+    return waves.deployment_waves(wb.roi_table, wb.friction_table)
+
+
+def comment_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and phrases that set comments on high-resistance tasks apart."""
+    wb = _wb(spark, folder)
+    return comments.comment_phrases(wb.cohort_worker, wb.friction_table)
+
+
+def rater_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Task ratings and resistance, corrected for people who rate everything high or low."""
+    wb = _wb(spark, folder)
+    return adjustment.rater_adjusted_scores(wb.task_master, wb.cohort_expert, wb.cohort_worker, wb.friction_table)
+
+
 # profiling and audits -------------------------------------------------------------
 
 
