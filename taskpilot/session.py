@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,18 +65,46 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "outputs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+# The tables that each open ``temporary_tables`` block of this thread has to remove.
+_BLOCKS = threading.local()
+
+
+def materialize(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet stage table in the shared folder and read it back.
 
     This cuts the lineage: later plans start from the stored table instead of
     repeating the whole computation, and a lost executor costs at most the
-    tasks of the stage it was running.
+    tasks of the stage it was running.  A ``lasting`` table outlives the
+    ``temporary_tables`` block it is written in.
     """
     path = new_output_dir(df.sparkSession, label)
+    blocks = getattr(_BLOCKS, "open", [])
+    if lasting:
+        blocks = blocks[:-1]
+    if blocks:
+        blocks[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside this block when it ends, all but ``lasting`` ones.
+
+    What is used after the block must not be planned over a removed table, so store it as a lasting one.
+    """
+    if not hasattr(_BLOCKS, "open"):
+        _BLOCKS.open = []
+    _BLOCKS.open.append([])
+    try:
+        yield
+    finally:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for written in _BLOCKS.open.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+            path.getFileSystem(conf).delete(path, True)
+
+
 # Stage tables already stored in this session, by (application, stage key).
 _STORED_STAGES: dict[tuple[str, tuple], str] = {}
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from taskpilot.operators import cohort, quarantine
 from taskpilot.plans import jobs
+from taskpilot.session import materialize, temporary_tables
 from taskpilot.sources import csv as csv_io
 from taskpilot.sources import stage_store
 from taskpilot.sources.batch_log import BatchLog
@@ -115,3 +118,14 @@ def test_tasks_by_title(spark):
     tasks = spark.createDataFrame([(1, "Web Developers"), (2, " Web Developers"), (3, "web developers"), (4, None)], "task_id long, occupation string")
     titles = spark.createDataFrame([("Web Developers\t",), ("Web Developers",), (None,)], "title string")
     assert sorted(r.task_id for r in cohort.tasks_by_title(tasks, titles).collect()) == [1, 2]
+
+
+def test_temporary_tables_go_and_lasting_ones_stay(spark):
+    with temporary_tables(spark):
+        with temporary_tables(spark):
+            inner = materialize(spark.range(3), "inner").inputFiles()
+            outer = materialize(spark.range(4), "outer", lasting=True)
+        files = [f.removeprefix("file://") for f in (*inner, *outer.inputFiles())]
+        assert [os.path.exists(f) for f in files] == [False] * len(inner) + [True] * len(outer.inputFiles())
+        kept = materialize(outer, "kept", lasting=True)
+    assert kept.count() == 4 and not any(os.path.exists(f) for f in files)
