@@ -4,8 +4,9 @@ The top of the search is laid out over the cluster.  Sets are classed by size,
 and each class cuts the space of hashes into one region more than the hashes in
 which two linked sets can differ; so linked sets have the same content in some
 region, and that content is a key they share.  Sets connected by keys form a
-family.  A family's sets go through a signature tree, which finds the links; in a
-large family, those of each shared key do.
+family.  A family's sets go through a signature tree, which finds the links.  In a
+large family each set first goes with those of its commonest key; then those of each
+key do whose sets are not all connected by then.
 
 Sets of several hundred shingles have more regions than are needed: of
 ``REGION_KEYS`` regions, at least one agrees but for a chance of about one in a
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, temporary_tables
 from .graph import connected_components
 from .signature_tree import SignatureTree
 from .text_arrays import TextBlock, hash_spans, mix, shingles, spans
@@ -97,27 +98,48 @@ def _families(keyed: DataFrame, shared: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("set_hash", "family")
 
 
-def _groups(families: DataFrame, keyed: DataFrame, shared: DataFrame) -> DataFrame:
-    """(set_hash, group, part): groups in which all sets that can be linked meet.
-
-    A family of up to ``BLOCK_SETS`` sets is one group.  In a larger one, the sets of each
-    shared key are, and what exceeds ``BLOCK_SETS`` there is cut into blocks that meet in pairs.
-    """
+def _large_family_keys(families: DataFrame, keyed: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Groups for small families, and (key, set_hash) for the sets of those with over ``BLOCK_SETS`` (None without any)."""
     sizes = families.groupBy("family").count()
     sized = families.join(sizes, "family")
     small = sized.where(F.col("count") <= BLOCK_SETS).select("set_hash", F.col("family").alias("group"), F.lit("").alias("part"))
     large = materialize(sized.where(F.col("count") > BLOCK_SETS).select("set_hash"), "large-families")
     if large.isEmpty():
-        return small
+        return small, None
     rows = keyed.join(_small(large), "set_hash").join(shared, "key").select("key", "set_hash").distinct()
-    rows = materialize(rows, "large-family-keys")
-    blocks = rows.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"))
+    return small, materialize(rows, "large-family-keys")
+
+
+def _commonest_key_groups(rows: DataFrame) -> DataFrame:
+    """(set_hash, group, part): each set once, with those of its commonest key.
+
+    What exceeds ``BLOCK_SETS`` is cut into blocks.  Two sets of the key are in all its blocks, so that
+    copies in different blocks are mostly linked by way of them.
+    """
+    keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+    best = rows.join(keys, "key").groupBy("set_hash").agg(F.max(F.struct("n", "key", "low", "high")).alias("b"))
+    part = F.pmod(F.hash("set_hash"), F.ceil(F.col("b.n") / BLOCK_SETS).cast("int")).cast("string")
+    own = best.select("set_hash", F.col("b.key").alias("group"), part.alias("part"), "b.low", "b.high")
+    ends = own.select(F.explode(F.array("low", "high")).alias("set_hash"), "group", "part")
+    return own.select("set_hash", "group", "part").union(ends).distinct()
+
+
+def _open_key_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """(set_hash, group, part): the sets of each key that are not all in one of ``components`` yet.
+
+    What exceeds ``BLOCK_SETS`` is cut into blocks that meet in pairs.
+    """
+    placed = rows.join(components.toDF("set_hash", "_root"), "set_hash", "left")
+    root = F.coalesce("_root", "set_hash")
+    keys = placed.groupBy("key").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"), F.min(root).alias("_low"), F.max(root).alias("_high")
+    )
+    blocks = keys.where(F.col("_low") < F.col("_high")).select("key", "_blocks")
     own = F.pmod(F.hash("set_hash"), F.col("_blocks"))
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: F.concat_ws("-", F.least(own, j), F.greatest(own, j))
     )
-    cut = rows.join(blocks, "key").select("set_hash", F.col("key").alias("group"), F.explode(pairs).alias("part"))
-    return small.union(cut)
+    return rows.join(blocks, "key").select("set_hash", F.col("key").alias("group"), F.explode(pairs).alias("part"))
 
 
 def link_documents(
@@ -166,8 +188,16 @@ def link_documents(
         return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
     stored = materialize(members, "shingle-sets")
-    groups = _groups(families, keyed, shared).join(stored.select("set_hash", "tokens"), "set_hash")
-    links = groups.groupBy("group", "part").applyInArrow(link, "a long, b long")
+
+    def links_in(groups: DataFrame) -> DataFrame:
+        whole = groups.join(stored.select("set_hash", "tokens"), "set_hash")
+        return whole.groupBy("group", "part").applyInArrow(link, "a long, b long")
+
+    small, large = _large_family_keys(families, keyed, shared)
+    links = links_in(small)
+    if large is not None:
+        first = materialize(links_in(_commonest_key_groups(large)), "first-links")
+        links = links.union(first).union(links_in(_open_key_groups(large, connected_components(first))))
     components = connected_components(links).toDF("set_hash", "_root")
     by_set = filled.groupBy("set_hash").agg(F.min("_key").alias("_first"))
     rooted = by_set.join(components, "set_hash", "left").withColumn("_root", F.coalesce("_root", "set_hash"))
@@ -191,7 +221,9 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: st
     columns, docs = docs.columns, docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     key, text = (f"c{columns.index(c)}" for c in (key, text))
     names = {"_id": F.col(key), "_hash": F.xxhash64(text)}
-    linked = materialize(link_documents(docs, names, width, percent, key, text, with_root=True), "linked-documents")
+    with temporary_tables(docs.sparkSession):
+        linked = link_documents(docs, names, width, percent, key, text, with_root=True)
+        linked = materialize(linked, "linked-documents", lasting=True)
     same = (F.col(key) == F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
     others = linked.where(F.col("_id") != F.col("component_id")).select("_id", "_hash").distinct()
     others = materialize(others, "linked-copies")

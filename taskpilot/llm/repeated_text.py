@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, temporary_tables
 from .suffix_array import suffix_array
 from .text_arrays import TextBlock, hash_spans, mix
 from .text_columns import add_text_columns
@@ -245,7 +245,8 @@ def remove_repeats(
     """
     named = {"_id": F.coalesce(F.col(key).cast("string"), F.lit("")), "_hash": F.xxhash64(text)}
     rows = docs.select(F.col(text).cast("string").alias("_text"), *[c.alias(n) for n, c in named.items()])
-    spans = materialize(repeated_spans(rows, "_text"), "repeated-spans")
+    with temporary_tables(docs.sparkSession):
+        spans = materialize(repeated_spans(rows, "_text"), "repeated-spans", lasting=True)
 
     def remove(block: TextBlock, columns: list[pa.Array]):
         kept, removed, runs = [], [], []
