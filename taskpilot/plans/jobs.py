@@ -36,8 +36,8 @@ class QuarantineOutputs:
 def quarantine_ratings(spark: SparkSession, folder: str, out_root: str) -> QuarantineOutputs:
     """Check every incoming rating row; keep passing rows by source, and failing ones with their problems.
 
-    Each source is read once: the write deals its rows to a folder of passing and one of failing
-    rows, and counts them by problem on the way.  ``quarantine`` gathers the failing rows of both
+    Passing and failing rows of a source are written one after the other, to a folder each, and counted by
+    problem on the way; to deal them in one write, each task would have to sort its rows.  ``quarantine`` gathers the failing rows of both
     sources, ``problem_counts`` has a row for each source and problem.
     """
     raw = read_raw_tables(spark, folder)
@@ -49,11 +49,12 @@ def quarantine_ratings(spark: SparkSession, folder: str, out_root: str) -> Quara
     }
     failing, counts = [], []
     for source, rows in checked.items():
-        seen = Observation(source)
-        dealt = rows.observe(seen, *quarantine.problem_counts()).withColumn("failed", F.col("problems") != "")
-        dealt.write.partitionBy("failed").parquet(out.path(source))
-        counts += [(source, name, n) for name, n in seen.get.items()]
-        stored = spark.read.schema(dealt.schema).parquet(out.path(source)).where("failed")
+        seen = {"false": Observation(), "true": Observation()}
+        for failed, part in seen.items():
+            dealt = rows.where((F.col("problems") != "") == F.lit(failed == "true"))
+            dealt.observe(part, *quarantine.problem_counts()).write.parquet(f"{out.path(source)}/failed={failed}")
+        counts += [(source, name, n + seen["true"].get[name]) for name, n in seen["false"].get.items()]
+        stored = spark.read.schema(rows.schema).parquet(f"{out.path(source)}/failed=true")
         failing.append(stored.select(F.lit(source).alias("source"), "task_id", "user_id", "received_at", "problems"))
     out.store(failing[0].unionByName(failing[1]), "quarantine")
     out.store(spark.createDataFrame(counts, "source string, problem string, rows long").coalesce(1), "problem_counts")

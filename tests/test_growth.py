@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from taskpilot.operators import cohort
+from taskpilot.operators import cohort, quarantine
 
 
 def plan(df, capsys) -> str:
@@ -18,3 +18,16 @@ def test_titles_are_compared_without_a_broadcast(spark, capsys):
     found = cohort.label_consistency(tasks.coalesce(1).limit(3), {"seen": seen.limit(4)})
     assert sorted(tuple(r) for r in found.collect()) == [("seen", 1, "Clerk", "clerk"), ("seen", 2, None, "Cook")]
     assert "SortMergeJoin" in plan(found, capsys) and "Broadcast" not in plan(found, capsys)
+
+
+def test_ratings_are_joined_with_missing_keys_only(spark):
+    """What the rows are joined with grows with what is wrong in them, not with all tasks and workers."""
+    layout = "task_id long, user_id string, date string, desire double"
+    rows = [(i % 50, f"w{i % 40}\t", "2024/1/2", 3.0) for i in range(200)]  # made up
+    odd = [(99, "w1", "2024/1/2", 3.0), (None, "w1", "2024/1/2", 3.0), (1, "nobody", "2024/1/2", 3.0), (1, None, "2024/1/2", None)]
+    workers = spark.createDataFrame([(f"w{i}",) for i in range(40)], "user_id string")
+    checked = quarantine.check_ratings(spark.createDataFrame(rows + odd, layout), spark.range(50).toDF("task_id"), ["desire"], workers)
+    failing = {(r.task_id, r.user_id): r.problems for r in checked.where("problems != ''").collect()}
+    assert failing == {(99, "w1"): "unknown_task", (None, "w1"): "unknown_task", (1, "nobody"): "unknown_worker", (1, None): "unknown_worker"}
+    stored = [f for f in checked.inputFiles() if "unknown-keys" in f]
+    assert stored and sum(spark.read.parquet(f).count() for f in stored) == 2
