@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from taskpilot.operators import cohort, quarantine
+from taskpilot.sources import csv as csv_io
 
 
 def plan(df, capsys) -> str:
@@ -31,3 +32,11 @@ def test_ratings_are_joined_with_missing_keys_only(spark):
     assert failing == {(99, "w1"): "unknown_task", (None, "w1"): "unknown_task", (1, "nobody"): "unknown_worker", (1, None): "unknown_worker"}
     stored = [f for f in checked.inputFiles() if "unknown-keys" in f]
     assert stored and sum(spark.read.parquet(f).count() for f in stored) == 2
+
+
+def test_exports_are_many_files_however_few_tasks_write_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 10)
+    rows = spark.range(25).selectExpr("id", "concat('two\\nlines ', id) AS text").coalesce(1)
+    path = csv_io.write_csv_bom(rows, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("part-*.csv"))) == 3
+    assert sorted(csv_io.read_csv_typed(spark, path, rows.schema).collect()) == sorted(rows.collect())
