@@ -12,9 +12,9 @@ penalty is a lower bound on how strongly an error in the offsets shows in the eq
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings as S
@@ -41,63 +41,91 @@ def long_ratings(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.select("task_id", "user_id", F.inline(entries)).where(F.col("rating").isNotNull())
 
 
-def _pull_of_tasks(cells: DataFrame, by_rater: DataFrame, value: str) -> DataFrame:
-    """``(measure, user_id, pulled)``: for each rater, the sum over their ratings of the task's mean of ``value``."""
-    sent = cells.join(by_rater.select("measure", "user_id", value), ["measure", "user_id"])
-    means = sent.groupBy("measure", "task_id").agg((F.sum(F.col("n") * F.col(value)) / F.sum("n")).alias("_mean"))
-    back = cells.join(means, ["measure", "task_id"])
-    return back.groupBy("measure", "user_id").agg(F.sum(F.col("n") * F.col("_mean")).alias("pulled"))
+def _pull_of_tasks(cells: DataFrame, state: DataFrame, each: range) -> DataFrame:
+    """``rater`` and ``pulled_<i>``: for each rater, the sum over their ratings of the task's mean of ``step_<i>``."""
+    sent = cells.join(state.select("rater", *[f"step_{i}" for i in each]), "rater")
+    means = sent.groupBy("task_id").agg(*[_mean(F.col(f"n_{i}") * F.col(f"step_{i}"), i) for i in each])
+    back = cells.join(means, "task_id")
+    return back.groupBy("rater").agg(*[F.sum(F.col(f"n_{i}") * F.col(f"mean_{i}")).alias(f"pulled_{i}") for i in each])
 
 
-def _by_measure(rows: DataFrame, **sums) -> dict:
-    """A few sums for each measure, on the driver."""
-    return {r.measure: r for r in rows.groupBy("measure").agg(*[F.sum(c).alias(k) for k, c in sums.items()]).collect()}
+def _mean(total: Column, i: int) -> Column:
+    """The mean of what ``total`` adds up over the ratings of measure ``i``; 0 without ratings."""
+    return F.coalesce(F.try_divide(F.sum(total), F.sum(f"n_{i}")), F.lit(0.0)).alias(f"mean_{i}")
 
 
-def _per_measure(values: dict[str, float]):
-    pairs = [x for m, v in values.items() for x in (F.lit(m), F.lit(float(v)))]
-    return F.create_map(*pairs)[F.col("measure")]
+def _sums(rows: DataFrame, each: range, factors: Callable[[int], Column]) -> list[float]:
+    """One sum for each measure, on the driver."""
+    return [v or 0.0 for v in rows.agg(*[F.sum(factors(i)) for i in each]).first()]
 
 
-def adjusted_levels(ratings: DataFrame, penalty: float = PENALTY, precision: float = PRECISION) -> DataFrame:
+def adjusted_levels(
+    ratings: DataFrame, penalty: float = PENALTY, precision: float = PRECISION, measures: Sequence[str] | None = None
+) -> DataFrame:
     """``(measure, task_id, level)`` from ``long_ratings``, each measure on its own.
 
     Levels and offsets minimise the sum of ``(rating - level - offset)^2`` plus ``penalty`` times the sum
     of the squared offsets.  Every level is within ``precision`` of the one solution, rounding aside.  Repeated ratings each count.
+
+    The steps send one narrow row for each task and rater, with the counts of all ``measures`` (by default
+    those found in ``ratings``) and a number for the rater.
     """
-    cells = ratings.groupBy("measure", "task_id", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    cells = materialize(cells, "rating-cells")
-    means = cells.groupBy("measure", "task_id").agg((F.sum("total") / F.sum("n")).alias("_mean"))
+    if measures is None:
+        measures = sorted(r.measure for r in ratings.select("measure").distinct().collect())
+    if not measures:
+        return ratings.select("measure", "task_id", F.col("rating").alias("level"))
+    each = range(len(measures))
+    own = [F.col("measure") == m for m in measures]
+    pairs = ratings.groupBy("task_id", "user_id").agg(
+        *[F.count_if(own[i]).alias(f"n_{i}") for i in each],
+        *[F.coalesce(F.sum(F.when(own[i], F.col("rating"))), F.lit(0.0)).alias(f"total_{i}") for i in each],
+    )
+    pairs = materialize(pairs, "rating-pairs")
+    means = pairs.groupBy("task_id").agg(*[_mean(F.col(f"total_{i}"), i) for i in each])
     # how far each rater's ratings lie above the tasks' means
-    above = cells.join(means, ["measure", "task_id"]).groupBy("measure", "user_id")
-    raters = above.agg(
-        (F.sum("n") + F.lit(penalty)).alias("weight"), F.sum(F.col("total") - F.col("n") * F.col("_mean")).alias("residual")
+    raters = pairs.join(means, "task_id").where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *[(F.sum(f"n_{i}") + F.lit(penalty)).alias(f"weight_{i}") for i in each],
+        *[F.sum(F.col(f"total_{i}") - F.col(f"n_{i}") * F.col(f"mean_{i}")).alias(f"residual_{i}") for i in each],
     )
-    start = F.col("residual") / F.col("weight")
-    state = materialize(raters.select("*", F.lit(0.0).alias("offset"), start.alias("step")), "rater-offsets")
-    error, fit = F.col("residual") * F.col("residual"), F.col("residual") * F.col("residual") / F.col("weight")
-    sums = _by_measure(state, error=error, fit=fit)
+    start = {f"step_{i}": F.col(f"residual_{i}") / F.col(f"weight_{i}") for i in each}
+    start |= {f"offset_{i}": F.lit(0.0) for i in each}
+    numbered = materialize(raters.withColumns(start).withColumn("rater", F.monotonically_increasing_id()), "raters")
+    cells = materialize(pairs.join(numbered.select("user_id", "rater"), "user_id").drop("user_id"), "rating-cells")
+    state = numbered.drop("user_id")
+
+    def error(i: int) -> Column:
+        return F.col(f"residual_{i}") * F.col(f"residual_{i}")
+
+    def fit(i: int) -> Column:
+        return error(i) / F.col(f"weight_{i}")
+
+    errors, fits = _sums(state, each, error), _sums(state, each, fit)
     for _ in range(MAX_STEPS):
-        if all(r.error**0.5 <= precision * penalty for r in sums.values()):
+        if all(e**0.5 <= precision * penalty for e in errors):
             break
-        pulled = _pull_of_tasks(cells, state, "step")
-        moved = state.join(pulled, ["measure", "user_id"]).withColumn("image", F.col("weight") * F.col("step") - F.col("pulled"))
-        moved = materialize(moved.drop("pulled"), "rater-steps")
-        curve = _by_measure(moved, along=F.col("step") * F.col("image"))
+        moved = state.join(_pull_of_tasks(cells, state, each), "rater")
+        image = {f"image_{i}": F.col(f"weight_{i}") * F.col(f"step_{i}") - F.col(f"pulled_{i}") for i in each}
+        moved = materialize(moved.withColumns(image).drop(*[f"pulled_{i}" for i in each]), "rater-steps")
+        curves = _sums(moved, each, lambda i: F.col(f"step_{i}") * F.col(f"image_{i}"))
         # a measure that is solved already stays as it is
-        length = _per_measure({m: r.fit / curve[m].along if curve[m].along > 0 else 0.0 for m, r in sums.items()})
+        length = [F.lit(f / c if c > 0 else 0.0) for f, c in zip(fits, curves, strict=True)]
         moved = moved.withColumns(
-            {"offset": F.col("offset") + length * F.col("step"), "residual": F.col("residual") - length * F.col("image")}
+            {f"offset_{i}": F.col(f"offset_{i}") + length[i] * F.col(f"step_{i}") for i in each}
+            | {f"residual_{i}": F.col(f"residual_{i}") - length[i] * F.col(f"image_{i}") for i in each}
         )
-        after = _by_measure(moved, error=error, fit=fit)
-        turn = _per_measure({m: after[m].fit / r.fit if r.fit > 0 else 0.0 for m, r in sums.items()})
-        state = moved.withColumn("step", F.col("residual") / F.col("weight") + turn * F.col("step")).drop("image")
-        state, sums = materialize(state, "rater-offsets"), after
+        before, errors, fits = fits, _sums(moved, each, error), _sums(moved, each, fit)
+        turn = [F.lit(now / f if f > 0 else 0.0) for now, f in zip(fits, before, strict=True)]
+        step = {f"step_{i}": F.col(f"residual_{i}") / F.col(f"weight_{i}") + turn[i] * F.col(f"step_{i}") for i in each}
+        state = materialize(moved.withColumns(step).drop(*[f"image_{i}" for i in each]), "rater-offsets")
     else:
         raise RuntimeError(f"rater offsets are not exact after {MAX_STEPS} steps")
-    left = F.col("total") - F.col("n") * F.col("offset")
-    fitted = cells.join(state.select("measure", "user_id", "offset"), ["measure", "user_id"])
-    return fitted.groupBy("measure", "task_id").agg((F.sum(left) / F.sum("n")).alias("level"))
+    fitted = cells.join(state.select("rater", *[f"offset_{i}" for i in each]), "rater").groupBy("task_id")
+    levels = fitted.agg(
+        *[F.sum(f"n_{i}").alias(f"count_{i}") for i in each],
+        *[_mean(F.col(f"total_{i}") - F.col(f"n_{i}") * F.col(f"offset_{i}"), i) for i in each],
+    )
+    rows = [F.struct(F.lit(m).alias("measure"), F.col(f"count_{i}").alias("_n"), F.col(f"mean_{i}").alias("level")) for i, m in enumerate(measures)]
+    return levels.select("task_id", F.inline(F.array(*rows))).where(F.col("_n") > 0).select("measure", "task_id", "level")
 
 
 def rater_adjusted_scores(master: DataFrame, expert: DataFrame, worker: DataFrame, friction_table: DataFrame) -> DataFrame:
@@ -108,7 +136,7 @@ def rater_adjusted_scores(master: DataFrame, expert: DataFrame, worker: DataFram
     """
     worker_measures = [m for m in MASTER_COLUMNS if m != "capacity"]
     ratings = long_ratings(expert, ["capacity"]).unionByName(long_ratings(worker, worker_measures))
-    levels = adjusted_levels(ratings).groupBy("task_id")
+    levels = adjusted_levels(ratings, measures=list(MASTER_COLUMNS)).groupBy("task_id")
     levels = levels.agg(*[F.max(F.when(F.col("measure") == m, F.col("level"))).alias(c) for m, c in MASTER_COLUMNS.items()])
     shares = [f"share_agency_{r}" for r in S.AGENCY_RESISTANCE_REASONS]
     tasks = friction.scoreable_filter(master).select("task_id", *shares).join(levels, "task_id", "left")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from taskpilot.operators import cohort, quarantine
+from taskpilot.operators import adjustment, cohort, quarantine
+from taskpilot.session import materialize
 from taskpilot.sources import csv as csv_io
 
 
@@ -40,3 +41,18 @@ def test_exports_are_many_files_however_few_tasks_write_them(spark, tmp_path, mo
     path = csv_io.write_csv_bom(rows, str(tmp_path / "t"))
     assert len(list((tmp_path / "t").glob("part-*.csv"))) == 3
     assert sorted(csv_io.read_csv_typed(spark, path, rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_steps_of_the_rater_correction_send_no_names(spark, monkeypatch):
+    """Each step shuffles the stored ratings: one narrow row for a task and rater, whatever the number of measures."""
+    stored = {}
+
+    def keep(df, label, lasting=False):
+        stored[label] = materialize(df, label, lasting)
+        return stored[label]
+
+    monkeypatch.setattr(adjustment, "materialize", keep)
+    rows = [(m, t, f"u{u}", float(t + u)) for m in ("a", "b", "c") for t in range(3) for u in range(4)]
+    adjustment.adjusted_levels(spark.createDataFrame(rows, "measure string, task_id long, user_id string, rating double")).collect()
+    assert stored["rating-cells"].count() == 12
+    assert not [c for c, kind in stored["rating-cells"].dtypes if kind == "string"]
