@@ -2,10 +2,12 @@
 
 A batch writes only its own rows.  With ``buckets``, rows are dealt to folders by
 their key, and a batch that reads the log opens only the buckets it touches, so
-its cost follows the batch and not the table.  Batches are kept in epochs of ``fold_every``; the first batch of an epoch
-starts from one folded copy of everything before it, so a reader opens one epoch
-only.  Every attempt to write has its own folder, and only complete ones count: a
-batch that died while writing is written again, and one that is there is skipped.
+its cost follows the batch and not the table.  Batches are kept in epochs of
+``fold_every``; the first batch of an epoch starts from one folded copy of
+everything before it, so a reader opens one epoch only.  A batch that renews every
+row stores the table whole, and a reader starts from there.  Every attempt to write
+has its own folder, and only complete ones count: a batch that died while writing
+is written again, and one that is there is skipped.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 from .stage_store import complete_folders, folder_names
 
 BATCH, BUCKET = "_batch", "_bucket"
+WHOLE = "-whole-"
 
 
 @dataclass(frozen=True)
@@ -50,13 +53,15 @@ class BatchLog:
         return f"{self.root.rstrip('/')}/epoch-{number:012d}"
 
     def _newest(self, before: int | None = None) -> list[str]:
-        """The complete parts of the newest epoch that has any."""
+        """The complete parts of the newest epoch that has any, from its last whole table on."""
         numbers = sorted((int(n.removeprefix("epoch-")) for n in folder_names(self.spark, self.root)), reverse=True)
         for number in numbers:
             if before is None or number < before:
                 parts = complete_folders(self.spark, self._epoch(number))
                 if parts:
-                    return parts
+                    batches = [p for p in parts if p.rsplit("/", 1)[-1].startswith("batch-")]
+                    whole = max((i for i, p in enumerate(batches) if WHOLE in p.rsplit("/", 1)[-1]), default=None)
+                    return parts if whole is None else batches[whole:]
         return []
 
     def _write(self, rows: DataFrame, epoch: int, label: str) -> None:
@@ -78,6 +83,21 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*parts)
 
+    def _folded(self, parts: list[str], only: Collection[int] | None = None) -> DataFrame:
+        """One row for each key of ``parts``."""
+        rows = self._read(parts, only)
+        if self._one_whole(parts):
+            return rows.drop(BATCH)
+        return self.fold(rows)
+
+    @staticmethod
+    def _one_whole(parts: list[str]) -> bool:
+        return len(parts) == 1 and WHOLE in parts[0].rsplit("/", 1)[-1]
+
+    def is_whole(self) -> bool:
+        """Whether the latest batch stored the whole table."""
+        return self._one_whole(self._newest())
+
     def has_batch(self, batch_id: int) -> bool:
         there = complete_folders(self.spark, self._epoch(batch_id // self.fold_every))
         return any(p.rsplit("/", 1)[-1].startswith(f"batch-{batch_id:012d}-") for p in there)
@@ -85,17 +105,21 @@ class BatchLog:
     def is_empty(self) -> bool:
         return not self._newest()
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows of a batch, once."""
+    def append(self, batch_id: int, rows: DataFrame, whole: bool = False) -> None:
+        """Add the rows of a batch, once.
+
+        ``whole`` says that ``rows`` are all of the table, with one row for each key: earlier rows no longer count.
+        """
         if self.has_batch(batch_id):
             return
         epoch = batch_id // self.fold_every
-        if not complete_folders(self.spark, self._epoch(epoch)):
+        if not whole and not complete_folders(self.spark, self._epoch(epoch)):
             earlier = self._newest(before=epoch)
             if earlier:
-                folded = self.fold(self._read(earlier))
+                folded = self._folded(earlier)
                 self._write(folded.withColumn(BATCH, F.lit(epoch * self.fold_every - 1).cast("long")), epoch, "before")
-        self._write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), epoch, f"batch-{batch_id:012d}")
+        label = f"batch-{batch_id:012d}{WHOLE.rstrip('-') if whole else ''}"
+        self._write(rows.withColumn(BATCH, F.lit(batch_id).cast("long")), epoch, label)
 
     def rows(self, only: Collection[int] | None = None) -> DataFrame:
         """What was appended since the last fold, and the folded rows before it; of the buckets ``only``, if given."""
@@ -106,4 +130,7 @@ class BatchLog:
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The table as it is now; of the buckets ``only``, if given."""
-        return self.fold(self.rows(only))
+        parts = self._newest()
+        if not parts:
+            raise FileNotFoundError(f"nothing is stored under {self.root}")
+        return self._folded(parts, only)

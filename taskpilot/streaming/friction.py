@@ -6,7 +6,8 @@ renewed the stored task master (see ``streaming.rollups``),
 
 1. takes the bounds of the buckets it touched anew, and the bounds of all tasks from
    the stored ones of every bucket;
-2. scores the tasks it touched, or all tasks if a bound has moved;
+2. scores the tasks it touched, or all tasks if a bound has moved or the batch
+   renewed the whole master;
 3. counts the scores of the buckets with new ones, and finds the cut-off from the
    counts of all.
 
@@ -91,14 +92,15 @@ def refresh_friction(spark: SparkSession, root: str, batch_id: int, touched: Dat
     largest = [F.max(c).alias(c) for c in friction.BOUNDS if c.startswith("_hi")]
     now = bounds.read().agg(*smallest, *largest).select(*friction.BOUNDS).first()
     before = None if limits.is_empty() else limits.read().select(*friction.BOUNDS).first()
-    if now == before:
+    everything = now != before or tasks.is_whole()
+    if not everything:
         changed = current.join(touched, "task_id", "left_semi")
     else:
         buckets = range(TASK_BUCKETS)
         changed = friction.raw_components(friction.scoreable_filter(tasks.read()))
     in_force = spark.createDataFrame([tuple(now)], ", ".join(f"{c} double" for c in friction.BOUNDS))
     components = friction.scale_components(changed.crossJoin(F.broadcast(in_force)))
-    scores.append(batch_id, friction.weigh_components(components).select(*SCORE_COLUMNS))
+    scores.append(batch_id, friction.weigh_components(components).select(*SCORE_COLUMNS), whole=everything)
 
     found = scores.read(buckets).groupBy(scores.bucket().alias("bucket"), "friction_score").agg(F.count(F.lit(1)).alias("n"))
     counts = counts_log(spark, root)

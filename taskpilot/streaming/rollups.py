@@ -15,7 +15,8 @@ A batch that re-runs after a failure finds what it has stored and does
 not add it again.  The task master is kept the same way: a batch appends
 new rows for the tasks it touched, and the newest row of a task counts.
 Stored rows are dealt to buckets by task, and a batch reads only the buckets
-of its tasks.
+of its tasks.  A batch with ratings of much of the cohort stores the master
+whole, so that later readers do not go through its earlier rows.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ from pyspark.sql import functions as F
 from .. import schemas
 from .. import settings as S
 from ..operators import cleaning, cohort, master
+from ..session import materialize
 from ..sources.batch_log import BATCH, BatchLog
 
 
 # Folders that the stored rows of tasks are dealt to; fixed for the life of a stored state.
 TASK_BUCKETS = 16
+# A batch that touches at least this share of the cohort's tasks stores the master whole.
+WHOLE_SHARE = 0.25
 
 
 # partial sums ----------------------------------------------------------------------
@@ -186,8 +190,10 @@ def run_master_refresh_stream(
     kind, then new master rows of exactly the tasks it touched.  ``then``, if given,
     is called with the session, the batch's number and the touched task ids.
     """
-    cohort_tasks = cohort.cohort_tasks(clean_tasks)
-    titles = cohort.cohort_titles(cohort_tasks)
+    cohort_tasks = materialize(cohort.cohort_tasks(clean_tasks), "stream-tasks")
+    titles = materialize(cohort.cohort_titles(cohort_tasks), "stream-titles")
+    cohort_tasks = materialize(cohort_tasks.dropDuplicates(["task_id"]), "stream-tasks")
+    many = cohort_tasks.count() * WHOLE_SHARE
     e = clean_expert_stream(expert, titles).select(
         F.lit("expert").alias("kind"), "task_id", F.struct(*S.EXPERT_RATINGS).alias("e"), F.lit(None).alias("w")
     )
@@ -211,7 +217,9 @@ def run_master_refresh_stream(
             e_log.append(batch_id, partial_sums(ex, S.EXPERT_RATINGS))
             w_log.append(batch_id, partial_sums(wk, S.WORKER_RATINGS, S.REASON_FLAGS))
             touched = batch.select("task_id").distinct()
-            refresh_master(master_log(sp, paths.state_root), batch_id, cohort_tasks, e_log, w_log, touched)
+            log = master_log(sp, paths.state_root)
+            whole = log.is_empty() or touched.count() >= many
+            refresh_master(log, batch_id, cohort_tasks, e_log, w_log, None if whole else touched)
             if then:
                 then(sp, batch_id, touched)
         finally:
@@ -223,21 +231,21 @@ def run_master_refresh_stream(
 
 
 def refresh_master(
-    log: BatchLog, batch_id: int, cohort_tasks: DataFrame, expert: BatchLog, worker: BatchLog, touched: DataFrame
+    log: BatchLog, batch_id: int, cohort_tasks: DataFrame, expert: BatchLog, worker: BatchLog, touched: DataFrame | None
 ) -> None:
-    """Append the master rows of ``touched`` tasks, computed from all their sums so far.
+    """Store the master rows of ``touched`` tasks, computed from all their sums so far.
 
-    The first batch appends a row for every cohort task (tasks without
-    ratings get NULL rollups).
+    Without ``touched``, as for the first batch, the whole master is stored: a row for every
+    cohort task (tasks without ratings get NULL rollups).
     """
     if log.has_batch(batch_id):
         return
-    buckets = log.touched(touched)
+    buckets = None if touched is None else log.touched(touched)
     tasks, expert_sums, worker_sums = cohort_tasks, expert.rows(buckets), worker.rows(buckets)
-    if not log.is_empty():
+    if touched is not None:
         tasks, expert_sums, worker_sums = (t.join(touched, "task_id", "left_semi") for t in (tasks, expert_sums, worker_sums))
     rollups = expert_rollup_from_sums(fold_sums(expert_sums)), worker_rollup_from_sums(fold_sums(worker_sums))
-    log.append(batch_id, master.task_master(tasks, *rollups))
+    log.append(batch_id, master.task_master(tasks, *rollups), whole=touched is None)
 
 
 def stored_master(spark: SparkSession, state_root: str, only: Collection[int] | None = None) -> DataFrame:

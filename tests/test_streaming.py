@@ -143,3 +143,27 @@ def test_a_batch_for_one_task_opens_one_bucket(spark, tmp_path):
     assert len(touched) == 1 and len(opened) >= 2 and all(f"_bucket={touched[0]}/" in f for f in opened)
     assert {r.task_id: r.n for r in log.read(touched).collect()}[7] == 2
     assert log.read().count() == 200
+
+
+def test_a_batch_about_most_tasks_stores_the_master_whole(spark, tasks, tmp_path):
+    """Readers then open that batch only; a later batch about few tasks adds its rows to it."""
+    tasks = tasks.union(tasks.where("task_id = 1"))  # a repeated row still gives one master row
+    more = [tasks.where("task_id = 2").withColumn("task_id", F.lit(i).cast("long")) for i in range(4, 12)]
+    for rows in more:
+        tasks = tasks.union(rows)
+    schema = {"expert": schemas.struct(schemas.EXPERT_RATINGS), "worker": schemas.struct(schemas.WORKER_DESIRES)}
+    deliveries = [range(1, 3), range(4, 12), [1]]
+    paths = st.StreamPaths(str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    log, opened = st.master_log(spark, paths.state_root), []
+    for n, ids in enumerate(deliveries):
+        new = {"expert": [rating(i, "e", n, 3.0) for i in ids], "worker": [answer(i, "u", f"R_{n}_{i}", n, 2.0) for i in ids]}
+        streams = []
+        for kind, rows in new.items():
+            spark.createDataFrame(rows, schema[kind]).coalesce(1).write.parquet(str(tmp_path / kind / str(n)))
+            streams.append(spark.readStream.schema(schema[kind]).option("recursiveFileLookup", True).parquet(str(tmp_path / kind)))
+        st.run_master_refresh_stream(spark, *streams, tasks, paths).awaitTermination()
+        opened.append({f.split("/batch-")[1][:12] for f in log.read().inputFiles()})
+    assert [len(o) for o in opened] == [1, 1, 2] and opened[0] != opened[1] and opened[1] < opened[2]
+    found = {r.task_id: (r.n_experts, r.n_workers) for r in st.stored_master(spark, paths.state_root).collect()}
+    assert log.read().count() == len(found) == 10
+    assert found == {1: (2, 2), **{i: (1, 1) for i in (2, *range(4, 12))}}
