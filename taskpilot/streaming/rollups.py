@@ -157,7 +157,8 @@ def run_worker_rollup_stream(
     ``answers`` is a raw worker answer stream; ``clean_tasks`` the static
     cleaned task table that defines the cohort.
     """
-    titles = cohort.cohort_titles(cohort.cohort_tasks(clean_tasks))
+    # Stored, so that its size is known: a stream's join that is planned by the size of the tasks sorts all answers by title.
+    titles = materialize(cohort.cohort_titles(cohort.cohort_tasks(clean_tasks)), "stream-titles")
     rows = clean_worker_stream(answers, titles)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

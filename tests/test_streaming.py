@@ -167,3 +167,13 @@ def test_a_batch_about_most_tasks_stores_the_master_whole(spark, tasks, tmp_path
     found = {r.task_id: (r.n_experts, r.n_workers) for r in st.stored_master(spark, paths.state_root).collect()}
     assert log.read().count() == len(found) == 10
     assert found == {1: (2, 2), **{i: (1, 1) for i in (2, *range(4, 12))}}
+
+
+def test_worker_stream_joins_stored_titles(spark, tasks, tmp_path, monkeypatch):
+    """The size of the stored titles, not that of all tasks, decides how answers are joined."""
+    seen = []
+    monkeypatch.setattr(st, "clean_worker_stream", lambda answers, titles: seen.append(titles))
+    with pytest.raises(AttributeError):  # there is no stream to start
+        st.run_worker_rollup_stream(spark, None, tasks, st.StreamPaths(str(tmp_path / "s"), str(tmp_path / "c")))
+    files = seen[0].inputFiles()
+    assert files and all("stream-titles" in f for f in files)
