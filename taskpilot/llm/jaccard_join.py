@@ -98,16 +98,14 @@ def _families(keyed: DataFrame, shared: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("set_hash", "family")
 
 
-def _large_family_keys(families: DataFrame, keyed: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Groups for small families, and (key, set_hash) for the sets of those with over ``BLOCK_SETS`` (None without any)."""
-    sizes = families.groupBy("family").count()
-    sized = families.join(sizes, "family")
-    small = sized.where(F.col("count") <= BLOCK_SETS).select("set_hash", F.col("family").alias("group"), F.lit("").alias("part"))
-    large = materialize(sized.where(F.col("count") > BLOCK_SETS).select("set_hash"), "large-families")
-    if large.isEmpty():
-        return small, None
-    rows = keyed.join(_small(large), "set_hash").join(shared, "key").select("key", "set_hash").distinct()
-    return small, materialize(rows, "large-family-keys")
+def _large_family_keys(filled: DataFrame, large: DataFrame, shared: DataFrame) -> DataFrame:
+    """(key, set_hash) of the sets in ``large`` and the keys they share.
+
+    Sets are picked before their keys are laid out, so that the join handles a row for each text, not for each key.
+    """
+    picked = filled.select("set_hash", "keys").join(_small(large), "set_hash")
+    rows = picked.select("set_hash", F.explode("keys").alias("key")).join(shared, "key").select("key", "set_hash").distinct()
+    return materialize(rows, "large-family-keys")
 
 
 def _commonest_key_groups(rows: DataFrame) -> DataFrame:
@@ -190,14 +188,19 @@ def link_documents(
     stored = materialize(members, "shingle-sets")
 
     def links_in(groups: DataFrame) -> DataFrame:
-        whole = groups.join(stored.select("set_hash", "tokens"), "set_hash")
-        return whole.groupBy("group", "part").applyInArrow(link, "a long, b long")
-
-    small, large = _large_family_keys(families, keyed, shared)
-    links = links_in(small)
-    if large is not None:
-        first = materialize(links_in(_commonest_key_groups(large)), "first-links")
-        links = links.union(first).union(links_in(_open_key_groups(large, connected_components(first))))
+        return groups.groupBy("group", "part").applyInArrow(link, "a long, b long")
+
+    # The stored sets know their family, so those of small families go to their group without a join.
+    sizes = stored.groupBy("family").count().where(F.col("count") > BLOCK_SETS)
+    large = materialize(sizes.select("family"), "large-families")
+    small = stored.join(F.broadcast(large), "family", "left_anti")
+    links = links_in(small.select("set_hash", "tokens", F.col("family").alias("group"), F.lit("").alias("part")))
+    if not large.isEmpty():
+        crowded = stored.join(F.broadcast(large), "family", "left_semi").select("set_hash", "tokens")
+        large_keys = _large_family_keys(filled, materialize(crowded.select("set_hash"), "large-family-sets"), shared)
+        first = materialize(links_in(_commonest_key_groups(large_keys).join(crowded, "set_hash")), "first-links")
+        later = _open_key_groups(large_keys, connected_components(first)).join(crowded, "set_hash")
+        links = links.union(first).union(links_in(later))
     components = connected_components(links).toDF("set_hash", "_root")
     by_set = filled.groupBy("set_hash").agg(F.min("_key").alias("_first"))
     rooted = by_set.join(components, "set_hash", "left").withColumn("_root", F.coalesce("_root", "set_hash"))

@@ -59,6 +59,19 @@ def test_a_large_family_is_searched_in_blocks(spark, monkeypatch):
     assert {x.doc_id: x.component_id for x in found} == dict(enumerate(want))
 
 
+def test_sets_of_a_large_family_are_picked_before_their_keys_are_laid_out(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(jaccard_join, "materialize", lambda df, label: plans.append(df) or df)
+    filled = spark.createDataFrame([(1, [5, 6, 7]), (1, [5, 6, 7]), (2, [5, 8]), (3, [6, 8])], "set_hash long, keys array<long>")
+    large = spark.createDataFrame([(1,), (2,)], "set_hash long")
+    shared = spark.createDataFrame([(5, 1), (6, 1)], "key long, a long")
+    found = jaccard_join._large_family_keys(filled, large, shared).collect()
+    assert sorted((r.key, r.set_hash) for r in found) == [(5, 1), (5, 2), (6, 1)]
+    plan = plans[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    picked = next(i for i, line in enumerate(plan) if "Join" in line and "set_hash" in line)
+    assert picked > next(i for i, line in enumerate(plan) if "Generate explode" in line)
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = ["a b c d e f g"] * 3 + ["p q r s t u v", None, ""]
     kept = jaccard_join.keep_one_of_each(documents(spark, texts)).select("doc_id").collect()
